@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from graphloom.plans.bill_graph import (
 )
 from graphloom.plans.job import BillGraphJob
 from graphloom.session import new_run_dir
+from graphloom.sinks.files import export_graph, read_export
+from graphloom.sinks.graph_store import FolderGraphStore, load_graph
+from graphloom.sources.tsv import TSV_CSV_OPTIONS
 
 
 def _edges_of(spark, data_dir, name, kind):
@@ -146,3 +151,71 @@ def bill_graph_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job with parallel edges removed."""
     return _run_and_read_edges(spark, data_dir, "bill_graph_dedup", dedupe=True,
                                steps=("vertices", "edges"))
+
+
+def audit_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 13 audit tables written as tab-separated text, with their read-back row counts."""
+    from graphloom.plans.job import AUDIT_TABLES
+    out = new_run_dir(spark, "audit_outputs")
+    paths = BillGraphJob(bill_records(spark, data_dir), out).run(("audit",))
+    counts = [spark.read.option("multiLine", "true").options(**TSV_CSV_OPTIONS).csv(paths[name])
+              .groupBy().count().select(F.lit(name).alias("name"), F.col("count").alias("n_rows"))
+              for name in AUDIT_TABLES]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def graph_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vertices and edges exported partitioned by label and relationship (written twice,
+    the second replacing the first), with rows read back per partition."""
+    job = BillGraphJob(bill_records(spark, data_dir), new_run_dir(spark, "graph_export"))
+    target = new_run_dir(spark, "graph_export") + "/export"
+    export_graph(job.graph.vertices, job.edges, target)
+    export_graph(job.graph.vertices, job.edges, target)
+    back = read_export(spark, target)
+    v = back["vertices"].groupBy(F.col("label").alias("part")).agg(F.count(F.lit(1)).alias("n_rows"))
+    e = back["edges"].groupBy(F.col("relationship").alias("part")).agg(F.count(F.lit(1)).alias("n_rows"))
+    return (v.select(F.lit("vertex").alias("kind"), "part", "n_rows")
+            .unionByName(e.select(F.lit("edge").alias("kind"), "part", "n_rows")))
+
+
+def bill_graph_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A job stopped while writing its edges, then rerun into the same folder.
+
+    The first run writes its staged tables and vertices, then fails partway through the
+    edge write (a task raises), leaving a partial edge folder.  The rerun replaces every
+    output; the edge table read back equals one clean run's.
+    """
+    out = new_run_dir(spark, "bill_graph_restart")
+    first = BillGraphJob(bill_records(spark, data_dir), out)
+    first.run(("subjects", "dictionary", "candidates", "vertices"))
+    stopping = first.edges.where(
+        F.when(F.spark_partition_id() >= 1, F.raise_error(F.lit("job stopped partway"))).isNull())
+    try:
+        stopping.repartition(4).write.mode("overwrite").parquet(f"{out}/edges")
+    except Exception:  # the injected stop surfaces as a failed Spark job
+        pass
+    paths = BillGraphJob(bill_records(spark, data_dir), out).run()
+    return spark.read.parquet(paths["edges"]).select(*EDGE_COLUMNS)
+
+
+def bill_graph_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The graph loaded twice (a replay) in bounded batches into a folder-backed store.
+
+    Returns, per kind, the rows stored after de-duplicating upserts, the batches written
+    and the largest batch: the replay adds nothing and no batch exceeds the bound.
+    """
+    batch_size = 500
+    g = bill_graph(spark, data_dir, "bill_graph_load")
+    store = new_run_dir(spark, "bill_graph_load") + "/store"
+    store_local = store.removeprefix("file:")
+    for _ in range(2):
+        load_graph(g.vertices, g.counted_edges, lambda: FolderGraphStore(store_local), batch_size)
+    summary = []
+    for kind, folder, key in (("vertex", "vertices", ["id"]),
+                              ("edge", "edges", ["src", "dst", "relationship", "occurrence"])):
+        df = spark.read.json(f"{store}/{folder}").withColumn("_f", F.input_file_name())
+        per_file = df.groupBy("_f").agg(F.count(F.lit(1)).alias("c"))
+        batches = per_file.agg(F.count(F.lit(1)), F.max("c")).first()
+        stored = df.select(*key).distinct().count()
+        summary.append((kind, stored, batches[0], batches[1]))
+    return spark.createDataFrame(summary, "kind string, n_rows bigint, n_batches bigint, max_batch bigint")

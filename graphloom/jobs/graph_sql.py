@@ -122,3 +122,24 @@ CREATE_LABELLED_NODES_SQL = over_bill_records(
 BILL_VERTICES_SQL = over_bill_records(
     ", " + _WINNERS + "SELECT v.node_id AS id, v.key_value AS name, v.node_type AS label, "
     "CAST([] AS VARCHAR[]) AS labels, " + _PROPS + " FROM vert v LEFT JOIN win ON v.key_value = win.bill_id")
+
+# Row counts of the 13 audit tables of one run.
+AUDIT_OUTPUTS_SQL = over_bill_records("""SELECT * FROM (
+  SELECT 'nodeBillDetails' AS name, (SELECT count(*) FROM dict d JOIN b ON d.key_value = b.bill_id) AS n_rows
+  UNION ALL SELECT 'bills', (SELECT count(*) FROM dict)
+  UNION ALL SELECT 'billsRel', (SELECT count(*) FROM status WHERE kind = 'subject_of')
+  UNION ALL SELECT 'keyNodeList', (SELECT count(*) FROM dict)
+  UNION ALL SELECT 'billRelID', (SELECT count(*) FROM dict d JOIN subj ON d.key_value = subj.bill_id)
+  UNION ALL SELECT 'billRelValues', (SELECT count(*) FROM status WHERE kind = 'subject_of')
+  UNION ALL SELECT 'billRelSponsorValues', (SELECT count(*) FROM status WHERE kind = 'sponsor_of')
+  UNION ALL SELECT 'billRelCoSponsorValues', (SELECT count(*) FROM status WHERE kind = 'cosponsor_of')
+  UNION ALL SELECT 'relCongressSponsor', (SELECT count(*) FROM status WHERE kind = 'member_of_sponsor')
+  UNION ALL SELECT 'relCongressCoSponsor', (SELECT count(*) FROM status WHERE kind = 'member_of_cosponsor')
+  UNION ALL SELECT 'congressSponsorlRel', (SELECT count(*) FROM status WHERE kind = 'member_of_sponsor')
+  UNION ALL SELECT 'nodeBillUpdateDetails', (SELECT count(*) FROM dict d JOIN b ON d.key_value = b.bill_id)
+  UNION ALL SELECT 'unionValues', (SELECT count(*) FROM dict))""")
+
+# Rows per exported partition: vertices per label, edges per relationship.
+GRAPH_EXPORT_SQL = over_bill_records(
+    "SELECT 'vertex' AS kind, node_type AS part, count(*) AS n_rows FROM vert GROUP BY node_type "
+    "UNION ALL SELECT 'edge', relationship, count(*) FROM edges GROUP BY relationship")
