@@ -94,7 +94,8 @@ def bridge_facts(bills: DataFrame, people: DataFrame) -> DataFrame:
 
 
 def _candidates(resolved: DataFrame, relationship: str) -> DataFrame:
-    return resolved.select("src", "src_name", "src_label", "dst", "dst_name", "dst_label",
+    """Candidate edges, still keyed by the bill whose facts produced them."""
+    return resolved.select("bill_id", "src", "src_name", "src_label", "dst", "dst_name", "dst_label",
                            F.lit(relationship).alias("relationship"), "n")
 
 
@@ -141,6 +142,31 @@ def with_edge_status(candidates: DataFrame) -> DataFrame:
     return candidates.withColumn("node_created", ok.cast("int"))
 
 
+def candidates_for(bills: DataFrame, subjects: DataFrame, cosponsors: DataFrame, dictionary: DataFrame,
+                   resolve: str = "key") -> DataFrame:
+    """All candidate edges of ``bills`` against ``dictionary``: ``bill_id``, endpoints,
+    ``relationship``, ``edge_kind`` (the producing fact), repeat count ``n``, ``node_created``."""
+    parts = {
+        "subject_of": subject_of_candidates(subjects, dictionary, resolve),
+        "sponsor_of": sponsor_of_candidates(bills, dictionary, resolve),
+        "cosponsor_of": cosponsor_of_candidates(cosponsors, dictionary, resolve),
+        "member_of_sponsor": member_of_candidates(bills, sponsor_facts(bills), dictionary,
+                                                  "member_of_sponsor", resolve),
+        "member_of_cosponsor": member_of_candidates(bills, cosponsor_facts(cosponsors), dictionary,
+                                                    "member_of_cosponsor", resolve),
+    }
+    tagged = [c.withColumn("edge_kind", F.lit(kind)) for kind, c in parts.items()]
+    return with_edge_status(reduce(DataFrame.unionByName, tagged))
+
+
+def counted_edges_of(candidates: DataFrame, dedupe: bool = False) -> DataFrame:
+    """Created edges with repeat counts ``n`` (1 per distinct edge when ``dedupe``)."""
+    created = candidates.where(F.col("node_created") == 1)
+    if dedupe:
+        return created.groupBy(*EDGE_COLUMNS).agg(F.lit(1).cast("bigint").alias("n"))
+    return created.select(*EDGE_COLUMNS, "n")
+
+
 @dataclass
 class BillGraph:
     """Lazily built tables of one bill graph.
@@ -184,33 +210,15 @@ class BillGraph:
     def vertices(self) -> DataFrame:
         return build_vertices(self.nodes, self.properties)
 
-    def candidates_by_relationship(self) -> dict[str, DataFrame]:
-        """Candidate edges with repeat counts ``n``, before the endpoint check."""
-        d, res = self.dictionary, self.resolve
-        return {
-            "subject_of": subject_of_candidates(self.subjects, d, res),
-            "sponsor_of": sponsor_of_candidates(self.bills, d, res),
-            "cosponsor_of": cosponsor_of_candidates(self.cosponsors, d, res),
-            "member_of_sponsor": member_of_candidates(self.bills, sponsor_facts(self.bills), d,
-                                                      "member_of_sponsor", res),
-            "member_of_cosponsor": member_of_candidates(self.bills, cosponsor_facts(self.cosponsors), d,
-                                                        "member_of_cosponsor", res),
-        }
-
     @cached_property
     def candidates(self) -> DataFrame:
         """All candidate edges with ``edge_kind`` (which fact produced them), counts and status."""
-        parts = [c.withColumn("edge_kind", F.lit(kind))
-                 for kind, c in self.candidates_by_relationship().items()]
-        return with_edge_status(reduce(DataFrame.unionByName, parts))
+        return candidates_for(self.bills, self.subjects, self.cosponsors, self.dictionary, self.resolve)
 
     @cached_property
     def counted_edges(self) -> DataFrame:
         """Created edges with their repeat count ``n`` (1 for every edge when deduplicated)."""
-        created = self.candidates.where(F.col("node_created") == 1).drop("node_created", "edge_kind")
-        if self.dedupe:
-            return (created.groupBy(*EDGE_COLUMNS).agg(F.lit(1).cast("bigint").alias("n")))
-        return created
+        return counted_edges_of(self.candidates, self.dedupe)
 
     @cached_property
     def edges(self) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from graphloom.functions.keys import concat_key
 from graphloom.operators.lookup import attach_nodes, expand_repeats
 from graphloom.operators.nodes import bill_matches, node_keys
-from graphloom.plans.bill_graph import EDGE_COLUMNS, BillGraph, congress_facts, with_edge_status
+from graphloom.plans.bill_graph import BillGraph, congress_facts, counted_edges_of
 from graphloom.sinks.files import stage, write_tsv
 from graphloom.sources.bills import BILL_COLUMNS, read_bills
 
@@ -52,10 +52,7 @@ class BillGraphJob:
 
     @property
     def edges(self) -> DataFrame:
-        created = self.candidates.where(F.col("node_created") == 1).drop("node_created", "edge_kind")
-        if self.graph.dedupe:
-            created = created.groupBy(*EDGE_COLUMNS).agg(F.lit(1).cast("bigint").alias("n"))
-        return expand_repeats(created.select(*EDGE_COLUMNS, "n"))
+        return expand_repeats(counted_edges_of(self.candidates, self.graph.dedupe))
 
     # ---- audit tables ------------------------------------------------------------
     def _statuses(self, edge_kind: str) -> DataFrame:
