@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from graphloom.jobs.common import bill_graph, bill_records
 from graphloom.operators.ids import dense_ids as number_densely
-from graphloom.operators.lookup import attach_nodes, expand_repeats
+from graphloom.operators.lookup import expand_repeats
 from graphloom.operators import nodes
 from graphloom.plans.bill_graph import (
     EDGE_COLUMNS,
@@ -109,8 +109,8 @@ def resolve_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bill-subject pairs turned into id pairs through two dictionary lookups."""
     g = bill_graph(spark, data_dir, "resolve_endpoints")
     facts = subject_facts(g.subjects)
-    r = attach_nodes(facts, "bill_id", g.dictionary, "s")
-    r = attach_nodes(r, "subject", g.dictionary, "d", small_domain=True)
+    r = g.lookups.attach(facts, "bill_id", "s", "subject_of", 0)
+    r = g.lookups.attach(r, "subject", "d", "subject_of", 1, domain="subject")
     return expand_repeats(r.select(F.col("s").alias("src_id"), F.col("s_label").alias("src_type"),
                                    "bill_id", "subject", F.col("d").alias("dst_id"),
                                    F.col("d_label").alias("dst_type"), "n"))
@@ -121,8 +121,8 @@ def bridge_join(spark: SparkSession, data_dir: str) -> DataFrame:
     g = bill_graph(spark, data_dir, "bridge_join")
     people = sponsor_facts(g.bills, with_district=True).withColumnRenamed("n", "n_p")
     facts = congress_facts(g.bills).join(people, "bill_id")
-    r = attach_nodes(facts, "congress", g.dictionary, "c", small_domain=True)
-    r = attach_nodes(r, "person_key", g.dictionary, "p", small_domain=True)
+    r = g.lookups.attach(facts, "congress", "c", "member_of_sponsor", 1, domain="congress")
+    r = g.lookups.attach(r, "person_key", "p", "member_of_sponsor", 0, domain="person")
     return expand_repeats(r.select(
         F.col("c").alias("congress_node"), "congress", "bill_id", "person_key", "sponsor_district",
         F.col("p").alias("person_node"), F.col("p_label").alias("person_type"),

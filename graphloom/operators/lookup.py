@@ -12,21 +12,35 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
+def domain_lookup(dictionary: DataFrame, domain_types: Sequence[str]) -> DataFrame:
+    """Dictionary rows (of any type) whose key is also a key of one of ``domain_types``.
+
+    Facts drawn from a small vocabulary - congresses, subjects, people - only ever look up
+    keys of their own node types, so this is every row such a lookup can match.
+    """
+    keys = dictionary.where(F.col("node_type").isin(list(domain_types))).select("key_value").distinct()
+    return dictionary.join(keys, "key_value", "left_semi")
+
+
+def lookup_rows_bound(type_counts: dict[str, int], domain_types: Sequence[str]) -> int:
+    """Upper bound on :func:`domain_lookup` rows: a key occurs at most once per node type."""
+    return len(type_counts) * sum(type_counts.get(t, 0) for t in domain_types)
+
+
 def attach_nodes(facts: DataFrame, key_col: str, dictionary: DataFrame, prefix: str, *,
                  node_types: Sequence[str] | None = None,
-                 small_domain: bool = False,
-                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                 broadcast: bool = False) -> DataFrame:
     """Inner-join ``facts`` to every dictionary row whose key equals ``facts[key_col]``.
 
     Adds ``<prefix>``, ``<prefix>_name`` and ``<prefix>_label`` (node id, key, node type).
     Matching is by key alone unless ``node_types`` restricts the dictionary rows.  A null
     key never matches.
 
-    ``small_domain`` marks keys drawn from a small vocabulary (congresses, subjects,
-    people) whose hottest value may carry a third of the facts.  The dictionary rows those
-    keys need are counted first; when the count is within ``broadcast_rows`` they are
-    broadcast, so the hot key never lands in a single join task.  Otherwise the join
-    shuffles, and adaptive execution splits skewed partitions.
+    ``broadcast`` ships the lookup side to every executor.  Callers set it only for a
+    lookup whose row count they have bounded (see :func:`lookup_rows_bound`): keys from a
+    small vocabulary whose hottest value may carry a third of the facts then never land
+    in one join task.  Otherwise the join shuffles and adaptive execution splits skewed
+    partitions (or broadcasts a side it measures small at run time).
     """
     lookup = dictionary
     if node_types is not None:
@@ -36,12 +50,8 @@ def attach_nodes(facts: DataFrame, key_col: str, dictionary: DataFrame, prefix:
         F.col("node_id").alias(prefix),
         F.col("node_type").alias(f"{prefix}_label"),
     )
-    if small_domain:
-        needed_keys = facts.select(F.col(key_col).alias(f"{prefix}_name")).where(
-            F.col(f"{prefix}_name").isNotNull()).distinct()
-        lookup = lookup.join(needed_keys, f"{prefix}_name", "left_semi")
-        if lookup.count() <= broadcast_rows:
-            lookup = F.broadcast(lookup)
+    if broadcast:
+        lookup = F.broadcast(lookup)
     return facts.join(lookup, facts[key_col] == lookup[f"{prefix}_name"], "inner")
 
 

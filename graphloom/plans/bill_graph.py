@@ -24,7 +24,13 @@ from pyspark.sql import functions as F
 
 from graphloom.functions.keys import concat_key, is_created_key
 from graphloom.operators.flatten import flatten_records, flatten_values
-from graphloom.operators.lookup import attach_nodes, expand_repeats
+from graphloom.operators.lookup import (
+    DEFAULT_BROADCAST_ROWS,
+    attach_nodes,
+    domain_lookup,
+    expand_repeats,
+    lookup_rows_bound,
+)
 from graphloom.operators.nodes import (
     create_nodes,
     node_dictionary,
@@ -99,37 +105,72 @@ def _candidates(resolved: DataFrame, relationship: str) -> DataFrame:
                            F.lit(relationship).alias("relationship"), "n")
 
 
-def subject_of_candidates(subjects: DataFrame, dictionary: DataFrame, resolve: str = "key") -> DataFrame:
+# Node types whose keys a small-vocabulary fact looks up.
+DOMAINS = {
+    "congress": ("congress",),
+    "subject": ("subject",),
+    "person": ("sponsor", "MemberOfCongress"),
+}
+
+
+class Lookups:
+    """Dictionary lookups for each fact key, resolved by key alone or by key and type.
+
+    Small-vocabulary lookups (congress, subject, person) are narrowed to the dictionary
+    rows their keys can match and broadcast when a bound from the per-type key counts
+    (one small aggregate over the staged dictionary) is within ``broadcast_rows``.
+    """
+
+    def __init__(self, dictionary: DataFrame, resolve: str = "key",
+                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS):
+        if resolve not in ("key", "typed"):
+            raise ValueError(f"resolve must be 'key' or 'typed', not {resolve!r}")
+        self.dictionary = dictionary
+        self.resolve = resolve
+        counts = dictionary.groupBy("node_type").agg(F.count(F.lit(1)).alias("n")).collect()
+        self.type_counts = {r["node_type"]: r["n"] for r in counts}
+        self.broadcast_rows = broadcast_rows
+
+    def attach(self, facts: DataFrame, key_col: str, prefix: str, edge: str, end: int,
+               domain: str | None = None) -> DataFrame:
+        types = _types(self.resolve, edge, end)
+        table, small = self.dictionary, False
+        if domain is not None:
+            domain_types = DOMAINS[domain]
+            if types is None:
+                table = domain_lookup(self.dictionary, domain_types)
+                bound = lookup_rows_bound(self.type_counts, domain_types)
+            else:
+                bound = sum(self.type_counts.get(t, 0) for t in types)
+            small = bound <= self.broadcast_rows
+        return attach_nodes(facts, key_col, table, prefix, node_types=types, broadcast=small)
+
+
+def subject_of_candidates(subjects: DataFrame, lookups: Lookups) -> DataFrame:
     facts = subject_facts(subjects)
-    r = attach_nodes(facts, "bill_id", dictionary, "src", node_types=_types(resolve, "subject_of", 0))
-    r = attach_nodes(r, "subject", dictionary, "dst", node_types=_types(resolve, "subject_of", 1),
-                     small_domain=True)
+    r = lookups.attach(facts, "bill_id", "src", "subject_of", 0)
+    r = lookups.attach(r, "subject", "dst", "subject_of", 1, domain="subject")
     return _candidates(r, "subject_of")
 
 
-def sponsor_of_candidates(bills: DataFrame, dictionary: DataFrame, resolve: str = "key") -> DataFrame:
+def sponsor_of_candidates(bills: DataFrame, lookups: Lookups) -> DataFrame:
     facts = sponsor_facts(bills)
-    r = attach_nodes(facts, "person_key", dictionary, "src", node_types=_types(resolve, "sponsor_of", 0),
-                     small_domain=True)
-    r = attach_nodes(r, "bill_id", dictionary, "dst", node_types=_types(resolve, "sponsor_of", 1))
+    r = lookups.attach(facts, "person_key", "src", "sponsor_of", 0, domain="person")
+    r = lookups.attach(r, "bill_id", "dst", "sponsor_of", 1)
     return _candidates(r, "sponsor_of")
 
 
-def cosponsor_of_candidates(cosponsors: DataFrame, dictionary: DataFrame, resolve: str = "key") -> DataFrame:
+def cosponsor_of_candidates(cosponsors: DataFrame, lookups: Lookups) -> DataFrame:
     facts = cosponsor_facts(cosponsors)
-    r = attach_nodes(facts, "person_key", dictionary, "src", node_types=_types(resolve, "cosponsor_of", 0),
-                     small_domain=True)
-    r = attach_nodes(r, "bill_id", dictionary, "dst", node_types=_types(resolve, "cosponsor_of", 1))
+    r = lookups.attach(facts, "person_key", "src", "cosponsor_of", 0, domain="person")
+    r = lookups.attach(r, "bill_id", "dst", "cosponsor_of", 1)
     return _candidates(r, "cosponsor_of")
 
 
-def member_of_candidates(bills: DataFrame, people: DataFrame, dictionary: DataFrame,
-                         edge: str, resolve: str = "key") -> DataFrame:
+def member_of_candidates(bills: DataFrame, people: DataFrame, lookups: Lookups, edge: str) -> DataFrame:
     facts = bridge_facts(bills, people)
-    r = attach_nodes(facts, "person_key", dictionary, "src", node_types=_types(resolve, edge, 0),
-                     small_domain=True)
-    r = attach_nodes(r, "congress", dictionary, "dst", node_types=_types(resolve, edge, 1),
-                     small_domain=True)
+    r = lookups.attach(facts, "person_key", "src", edge, 0, domain="person")
+    r = lookups.attach(r, "congress", "dst", edge, 1, domain="congress")
     return _candidates(r, "member_of")
 
 
@@ -143,17 +184,17 @@ def with_edge_status(candidates: DataFrame) -> DataFrame:
 
 
 def candidates_for(bills: DataFrame, subjects: DataFrame, cosponsors: DataFrame, dictionary: DataFrame,
-                   resolve: str = "key") -> DataFrame:
+                   resolve: str = "key", lookups: Lookups | None = None) -> DataFrame:
     """All candidate edges of ``bills`` against ``dictionary``: ``bill_id``, endpoints,
     ``relationship``, ``edge_kind`` (the producing fact), repeat count ``n``, ``node_created``."""
+    lookups = lookups or Lookups(dictionary, resolve)
     parts = {
-        "subject_of": subject_of_candidates(subjects, dictionary, resolve),
-        "sponsor_of": sponsor_of_candidates(bills, dictionary, resolve),
-        "cosponsor_of": cosponsor_of_candidates(cosponsors, dictionary, resolve),
-        "member_of_sponsor": member_of_candidates(bills, sponsor_facts(bills), dictionary,
-                                                  "member_of_sponsor", resolve),
-        "member_of_cosponsor": member_of_candidates(bills, cosponsor_facts(cosponsors), dictionary,
-                                                    "member_of_cosponsor", resolve),
+        "subject_of": subject_of_candidates(subjects, lookups),
+        "sponsor_of": sponsor_of_candidates(bills, lookups),
+        "cosponsor_of": cosponsor_of_candidates(cosponsors, lookups),
+        "member_of_sponsor": member_of_candidates(bills, sponsor_facts(bills), lookups, "member_of_sponsor"),
+        "member_of_cosponsor": member_of_candidates(bills, cosponsor_facts(cosponsors), lookups,
+                                                    "member_of_cosponsor"),
     }
     tagged = [c.withColumn("edge_kind", F.lit(kind)) for kind, c in parts.items()]
     return with_edge_status(reduce(DataFrame.unionByName, tagged))
@@ -210,10 +251,15 @@ class BillGraph:
     def vertices(self) -> DataFrame:
         return build_vertices(self.nodes, self.properties)
 
+    @cached_property
+    def lookups(self) -> Lookups:
+        return Lookups(self.dictionary, self.resolve)
+
     @cached_property
     def candidates(self) -> DataFrame:
         """All candidate edges with ``edge_kind`` (which fact produced them), counts and status."""
-        return candidates_for(self.bills, self.subjects, self.cosponsors, self.dictionary, self.resolve)
+        return candidates_for(self.bills, self.subjects, self.cosponsors, self.dictionary, self.resolve,
+                              self.lookups)
 
     @cached_property
     def counted_edges(self) -> DataFrame:

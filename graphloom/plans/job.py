@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.functions.keys import concat_key
-from graphloom.operators.lookup import attach_nodes, expand_repeats
+from graphloom.operators.lookup import expand_repeats
 from graphloom.operators.nodes import bill_matches, node_keys
 from graphloom.plans.bill_graph import BillGraph, congress_facts, counted_edges_of
 from graphloom.sinks.files import stage, write_tsv
@@ -77,8 +77,8 @@ class BillGraphJob:
             .where(F.col("person_key").isNotNull())
             .groupBy("bill_id", "name", "state", "district", "person_key").agg(F.count(F.lit(1)).alias("n_p")))
         bridge = congress_facts(g.bills).join(sponsor_rows, "bill_id")
-        bridge = attach_nodes(bridge, "congress", d, "c", small_domain=True)
-        bridge = attach_nodes(bridge, "person_key", d, "p", small_domain=True)
+        bridge = g.lookups.attach(bridge, "congress", "c", "member_of_sponsor", 1, domain="congress")
+        bridge = g.lookups.attach(bridge, "person_key", "p", "member_of_sponsor", 0, domain="person")
         congress_sponsor = expand_repeats(
             bridge.select("c_name", "c", "c_label", "congress", "bill_id",
                           F.col("bill_id").alias("sponsor_bill_id"), "name", "state", "district",
