@@ -13,14 +13,15 @@ the same on every run over the same input.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.functions.keys import concat_key
 from graphloom.operators.lookup import expand_repeats
-from graphloom.operators.nodes import bill_matches, node_keys
+from graphloom.operators.nodes import bill_matches
 from graphloom.plans.bill_graph import BillGraph, congress_facts, counted_edges_of
 from graphloom.sinks.files import stage, write_tsv
 from graphloom.sources.bills import BILL_COLUMNS, read_bills
@@ -93,7 +94,8 @@ class BillGraphJob:
             "billRelID": bill_rel_id.select(*k, "bill_id", "subject"),
             "nodeBillUpdateDetails": d.join(g.bills, d["key_value"] == g.bills["bill_id"])
             .select(*k, *BILL_COLUMNS),
-            "unionValues": node_keys(g.bills, g.subjects).select("key_value", "node_type"),
+            # The dictionary holds exactly the distinct (key, type) pairs of the key union.
+            "unionValues": d.select("key_value", "node_type"),
             "congressSponsorlRel": congress_sponsor,
         }
         tables["billRelValues"] = self._statuses("subject_of")
@@ -104,36 +106,55 @@ class BillGraphJob:
         return {name: tables[name] for name in AUDIT_TABLES}
 
     # ---- running ----------------------------------------------------------------
-    def run(self, steps: Iterable[str] = ALL_STEPS) -> dict[str, str]:
-        """Run the given steps (default: all) and return the output paths."""
+    def run(self, steps: Iterable[str] = ALL_STEPS, parallelism: int = 4) -> dict[str, str]:
+        """Run the given steps (default: all) and return the output paths.
+
+        Outputs that do not depend on each other (vertices and candidates; then the edge
+        table and the 13 audit tables) are written as concurrent Spark jobs from a small
+        driver thread pool, so short jobs overlap instead of queueing.
+        """
         steps = tuple(steps)
         unknown = set(steps) - set(ALL_STEPS)
         if unknown:
             raise ValueError(f"unknown steps {sorted(unknown)}")
         out = self.output_path
-        paths = {}
+        paths: dict[str, str] = {}
         if "subjects" in steps:
             _ = self.graph.subjects
             paths["subjects"] = f"{out}/stage/subjects"
         if "dictionary" in steps:
             _ = self.graph.dictionary
             paths["dictionary"] = f"{out}/stage/dictionary"
+        first: dict[str, Callable[[], None]] = {}
         if "candidates" in steps:
-            _ = self.candidates
+            first["candidates"] = lambda: self.candidates
             paths["candidates"] = f"{out}/stage/candidates"
         if "vertices" in steps:
-            self.graph.vertices.write.mode("overwrite").parquet(f"{out}/vertices")
+            first["vertices"] = lambda: self.graph.vertices.write.mode("overwrite").parquet(f"{out}/vertices")
             paths["vertices"] = f"{out}/vertices"
+        _run_all(first, parallelism)
+        second: dict[str, Callable[[], None]] = {}
         if "edges" in steps:
-            self.edges.write.mode("overwrite").parquet(f"{out}/edges")
+            second["edges"] = lambda: self.edges.write.mode("overwrite").parquet(f"{out}/edges")
             paths["edges"] = f"{out}/edges"
         if "audit" in steps:
             for name, table in self.audit_tables().items():
-                write_tsv(table, f"{out}/logs/{name}")
+                second[name] = (lambda t=table, n=name: write_tsv(t, f"{out}/logs/{n}"))
                 paths[name] = f"{out}/logs/{name}"
+        _run_all(second, parallelism)
         return paths
 
 
+def _run_all(tasks: dict[str, Callable[[], object]], parallelism: int) -> None:
+    """Run independent write steps as concurrent Spark jobs; re-raise the first failure."""
+    if not tasks:
+        return
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
+        futures = [pool.submit(task) for task in tasks.values()]
+        for f in futures:
+            f.result()
+
+
 def run_bill_graph_job(spark: SparkSession, input_path: str, output_path: str, *,
                        input_format: str = "json", resolve: str = "key", dedupe: bool = False,
                        steps: Iterable[str] = ALL_STEPS) -> dict[str, str]:
