@@ -207,13 +207,13 @@ def bill_graph_load(spark: SparkSession, data_dir: str) -> DataFrame:
     batch_size = 500
     g = bill_graph(spark, data_dir, "bill_graph_load")
     store = new_run_dir(spark, "bill_graph_load") + "/store"
-    store_local = store.removeprefix("file:")
     for _ in range(2):
-        load_graph(g.vertices, g.counted_edges, lambda: FolderGraphStore(store_local), batch_size)
+        load_graph(g.vertices, g.counted_edges, lambda: FolderGraphStore(store), batch_size)
     summary = []
     for kind, folder, key in (("vertex", "vertices", ["id"]),
                               ("edge", "edges", ["src", "dst", "relationship", "occurrence"])):
         df = spark.read.json(f"{store}/{folder}").withColumn("_f", F.input_file_name())
+        # Upserts: a replayed batch rewrites its own file, so distinct keys are the stored rows.
         per_file = df.groupBy("_f").agg(F.count(F.lit(1)).alias("c"))
         batches = per_file.agg(F.count(F.lit(1)), F.max("c")).first()
         stored = df.select(*key).distinct().count()

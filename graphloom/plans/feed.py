@@ -17,32 +17,64 @@ def distinct_messages(updates: DataFrame) -> DataFrame:
     return updates.dropDuplicates(["update_id"])
 
 
-def late_updates(updates: DataFrame) -> DataFrame:
+def _bucketed(msgs: DataFrame, bucket_seconds: int) -> DataFrame:
+    """Add ``_t`` (instant in microseconds) and ``_b`` (its time bucket)."""
+    return (msgs.withColumn("_t", F.unix_micros("instant"))
+            .withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_seconds * 1_000_000))))
+
+
+def late_updates(updates: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Messages that arrived after a newer change of the same bill had arrived.
 
-    The earliest arrival among strictly newer changes is a running minimum over the
-    bill's messages ordered by instant (a range frame of strictly later instants); a
-    message is late when that minimum is earlier than its own arrival.
+    For each message the earliest arrival among strictly newer changes of its bill is a
+    suffix minimum in instant order.  A bill may carry a large share of the feed, so the
+    suffix minimum is computed in two levels: inside each (bill, time bucket) partition,
+    and across the bill's buckets over a table of one row per bucket.  Both windows are
+    running aggregates (linear), and no bill's messages meet in one task.
     """
-    msgs = (distinct_messages(updates)
-            .withColumn("instant", iso_instant("updated_at")).where(F.col("instant").isNotNull())
-            .withColumn("_t", F.unix_micros("instant")))
-    newer = Window.partitionBy("bill_id").orderBy("_t").rangeBetween(1, Window.unboundedFollowing)
-    msgs = msgs.withColumn("_first_newer", F.min("received_at").over(newer))
-    late = msgs.where(F.col("_first_newer") < F.col("received_at"))
+    msgs = _bucketed(distinct_messages(updates).withColumn("instant", iso_instant("updated_at"))
+                     .where(F.col("instant").isNotNull()), bucket_seconds)
+    # Within a bucket: minimum arrival over strictly later instants (descending running min).
+    inner = Window.partitionBy("bill_id", "_b").orderBy(F.col("_t").desc()).rangeBetween(
+        Window.unboundedPreceding, -1)
+    msgs = msgs.withColumn("_in_bucket", F.min("received_at").over(inner))
+    # Across buckets: minimum arrival in strictly later buckets of the same bill.
+    per_bucket = msgs.groupBy("bill_id", "_b").agg(F.min("received_at").alias("_bucket_min"))
+    later = Window.partitionBy("bill_id").orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.select("bill_id", "_b", F.min("_bucket_min").over(later).alias("_later_buckets"))
+    msgs = msgs.join(per_bucket, ["bill_id", "_b"])
+    first_newer = F.least("_in_bucket", "_later_buckets")
+    late = msgs.withColumn("_first_newer", first_newer).where(F.col("_first_newer") < F.col("received_at"))
     lag = F.floor((F.unix_micros("received_at") - F.unix_micros("_first_newer")) / F.lit(1_000_000))
     return late.select("update_id", "bill_id", "received_at", lag.cast("bigint").alias("lag_seconds"))
 
 
-def bill_status_history(updates: DataFrame) -> DataFrame:
-    """Per bill, status changes in event-time order with repeats collapsed."""
-    msgs = (distinct_messages(updates).where(F.col("status").isNotNull())
-            .withColumn("changed_at", iso_instant("updated_at")).where(F.col("changed_at").isNotNull()))
-    order = Window.partitionBy("bill_id").orderBy("changed_at", "update_id")
-    kept = (msgs.withColumn("_prev", F.lag("status").over(order))
-            .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("status"))))
-    return kept.select("bill_id", F.row_number().over(order).cast("int").alias("seq"), "status",
-                       "update_id", "changed_at")
+def bill_status_history(updates: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Per bill, status changes in event-time order with repeats collapsed.
+
+    Ordering and numbering run in two levels so a bill with a large share of the feed is
+    spread over tasks: within each (bill, time bucket) the previous status and the local
+    position come from windows; the bucket table (one row per bucket) supplies the last
+    status of the preceding bucket and the number of kept changes before each bucket.
+    """
+    msgs = _bucketed(distinct_messages(updates).where(F.col("status").isNotNull())
+                     .withColumn("instant", iso_instant("updated_at")).where(F.col("instant").isNotNull()),
+                     bucket_seconds)
+    inner = Window.partitionBy("bill_id", "_b").orderBy("_t", "update_id")
+    msgs = msgs.withColumn("_prev", F.lag("status").over(inner))
+    last = msgs.groupBy("bill_id", "_b").agg(F.max_by("status", F.struct("_t", "update_id")).alias("_last"))
+    before = Window.partitionBy("bill_id").orderBy("_b")
+    last = last.select("bill_id", "_b", F.lag("_last").over(before).alias("_prev_bucket_last"))
+    msgs = msgs.join(last, ["bill_id", "_b"])
+    prev = F.coalesce(F.col("_prev"), F.col("_prev_bucket_last"))
+    kept = msgs.where(prev.isNull() | (prev != F.col("status")))
+    kept = kept.withColumn("_local", F.row_number().over(inner))
+    counts = kept.groupBy("bill_id", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("bill_id", "_b", F.coalesce(F.sum("_n").over(
+        before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    return (kept.join(offsets, ["bill_id", "_b"])
+            .select("bill_id", (F.col("_offset") + F.col("_local")).cast("int").alias("seq"), "status",
+                    "update_id", F.col("instant").alias("changed_at")))
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
