@@ -30,20 +30,20 @@ def json_scan_schemaless(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bill_json_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict per raw line; rejected lines are also written to a quarantine table."""
-    judged = json_lines.validate(_lines(spark, data_dir)).select("line_id", "source_file", "line", "reason")
-    judged = stage(judged, new_run_dir(spark, "bill_json_validate") + "/verdicts")
-    judged.where(F.col("reason") != "ok").write.mode("overwrite").parquet(
+    checked = json_lines.validate(_lines(spark, data_dir)).select("line_id", "source_file", "line", "reason")
+    checked = stage(checked, new_run_dir(spark, "bill_json_validate") + "/verdicts")
+    checked.where(F.col("reason") != "ok").write.mode("overwrite").parquet(
         new_run_dir(spark, "bill_json_validate") + "/quarantine")
-    return judged.select("line_id", "reason")
+    return checked.select("line_id", "reason")
 
 
 def bill_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted lines as typed bills (written), rejected lines to a quarantine (written)."""
     out = new_run_dir(spark, "bill_json_ingest")
-    judged = stage(json_lines.validate(_lines(spark, data_dir)).select(
+    checked = stage(json_lines.validate(_lines(spark, data_dir)).select(
         "line_id", "source_file", "line", "reason", "v"), f"{out}/_parsed")
-    accepted = judged.where(F.col("reason") == "ok").select("line_id", *json_lines.typed_fields(F.col("v")))
-    quarantine = judged.where(F.col("reason") != "ok").select("line_id", "source_file", "line", "reason")
+    accepted = checked.where(F.col("reason") == "ok").select("line_id", *json_lines.typed_fields(F.col("v")))
+    quarantine = checked.where(F.col("reason") != "ok").select("line_id", "source_file", "line", "reason")
     accepted.write.mode("overwrite").parquet(f"{out}/bills")
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/bills")

@@ -70,13 +70,13 @@ class GraphStream:
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
-        judged_path = self._path("_judged", batch_id)
+        judged_path = self._path("_checked", batch_id)
         json_lines.validate(lines).select("line_id", "source_file", "line", "reason", "v") \
             .write.mode("overwrite").parquet(judged_path)
-        judged = spark.read.parquet(judged_path)
-        (judged.where(F.col("reason") != "ok").select("line_id", "source_file", "line", "reason")
+        checked = spark.read.parquet(judged_path)
+        (checked.where(F.col("reason") != "ok").select("line_id", "source_file", "line", "reason")
          .write.mode("overwrite").parquet(self._path("quarantine", batch_id)))
-        (judged.where(F.col("reason") == "ok").select("line_id", *json_lines.typed_fields(F.col("v")))
+        (checked.where(F.col("reason") == "ok").select("line_id", *json_lines.typed_fields(F.col("v")))
          .write.mode("overwrite").parquet(self._path("records", batch_id)))
         batch_bills = spark.read.parquet(self._path("records", batch_id)).select(*BILL_COLUMNS)
 
