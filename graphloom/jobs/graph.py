@@ -219,3 +219,20 @@ def bill_graph_load(spark: SparkSession, data_dir: str) -> DataFrame:
         stored = df.select(*key).distinct().count()
         summary.append((kind, stored, batches[0], batches[1]))
     return spark.createDataFrame(summary, "kind string, n_rows bigint, n_batches bigint, max_batch bigint")
+
+
+def bill_graph_with_prior_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole graph with node ids carried over from an earlier load's dictionary.
+
+    Known (key, type) pairs keep their earlier id, new pairs get ids after the largest
+    earlier id; keys the data no longer has are left out of the graph.  Returns the edge
+    table read back, with the same columns as the whole job.
+    """
+    from graphloom.sources.tables import read_table
+    from graphloom.sources.tsv import parse_tsv_lines
+    prior = parse_tsv_lines(read_table(spark, data_dir, "prior_node_lines"))
+    out = new_run_dir(spark, "bill_graph_with_prior_ids")
+    job = BillGraphJob(bill_records(spark, data_dir), out)
+    job.graph.prior_dictionary = prior
+    paths = job.run(("subjects", "dictionary", "candidates", "vertices", "edges"))
+    return spark.read.parquet(paths["edges"]).select(*EDGE_COLUMNS)

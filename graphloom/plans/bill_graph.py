@@ -213,13 +213,16 @@ class BillGraph:
     """Lazily built tables of one bill graph.
 
     ``bills`` are records in the declared schema; ``stage_dir`` is a folder on shared
-    storage for the staged subject list and dictionary.
+    storage for the staged subject list and dictionary.  With ``prior_dictionary`` (an
+    earlier load's dictionary as scanned tab-separated rows) known keys keep their old
+    ids and new keys get ids after the largest old one, so a reload does not shift ids.
     """
 
     bills: DataFrame
     stage_dir: str
     resolve: str = "key"
     dedupe: bool = False
+    prior_dictionary: DataFrame | None = None
 
     @cached_property
     def subjects(self) -> DataFrame:
@@ -235,7 +238,12 @@ class BillGraph:
     def dictionary(self) -> DataFrame:
         path = f"{self.stage_dir}/dictionary"
         keys = node_keys(self.bills, self.subjects)
-        numbered = node_dictionary(keys, stage_path=f"{self.stage_dir}/dictionary_ranked")
+        if self.prior_dictionary is not None:
+            from graphloom.plans.dictionary import extend_dictionary
+            merged = extend_dictionary(self.prior_dictionary, keys, f"{self.stage_dir}/dictionary_merge")
+            numbered = merged.where(F.col("origin") != "stale").select("key_value", "node_id", "node_type")
+        else:
+            numbered = node_dictionary(keys, stage_path=f"{self.stage_dir}/dictionary_ranked")
         numbered.write.mode("overwrite").parquet(path)
         return self.bills.sparkSession.read.parquet(path)
 

@@ -117,3 +117,21 @@ def test_rerun_after_stop_gives_one_clean_run(spark, data_root):
         a = spark.read.text(f"{out}/logs/{name}").count()
         b = spark.read.text(f"{clean_dir}/logs/{name}").count()
         assert a == b, name
+
+
+def test_graph_with_prior_ids_keeps_known_ids(spark, data_root):
+    from graphloom.jobs import graph as graph_jobs
+    from graphloom.plans.dictionary import extend_dictionary
+    from graphloom.operators.nodes import node_keys
+    from graphloom.sources.tsv import parse_tsv_lines
+    folder = os.path.join(data_root, "sf0.001")
+    with_prior = graph_jobs.bill_graph_with_prior_ids(spark, folder)
+    plain = graph_jobs.bill_graph_build(spark, folder)
+    named = ["src_name", "src_label", "dst_name", "dst_label", "relationship"]
+    assert rows_of(with_prior.select(*named)) == rows_of(plain.select(*named))
+    prior = parse_tsv_lines(spark.read.parquet(os.path.join(folder, "prior_node_lines.parquet")))
+    merged = extend_dictionary(prior, node_keys(bill_records(spark, folder)), new_run_dir(spark, "ext"))
+    ids = {(r["key_value"], r["node_type"]): r["node_id"] for r in merged.collect()}
+    for r in with_prior.collect():
+        assert ids[(r["src_name"], r["src_label"])] == r["src"]
+        assert ids[(r["dst_name"], r["dst_label"])] == r["dst"]
