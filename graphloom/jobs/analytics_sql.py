@@ -119,3 +119,15 @@ NODE_DICTIONARY_EXTEND_SQL = over_bill_records(
     "FROM m WHERE old_id IS NOT NULL UNION ALL "
     "SELECT key_value, CAST((SELECT max(node_id) FROM ranked_old) + row_number() OVER (ORDER BY r, key_value NULLS FIRST) "
     "AS BIGINT), node_type, 'new' FROM m WHERE old_id IS NULL")
+
+# Exact values; the job's estimates equal them where a congress has fewer than about
+# 1,100 distinct cosponsors (it recounts those exactly) and for every subject share.
+APPROX_DISTINCT_COSPONSORS_SQL = """
+SELECT congress, CAST(count(DISTINCT c.name || ' ' || c.state) AS DOUBLE) AS est_people
+FROM bill_records, unnest(cosponsors) AS t(c)
+WHERE congress IS NOT NULL AND c.name || ' ' || c.state IS NOT NULL
+GROUP BY congress
+"""
+APPROX_SUBJECT_HEAVY_HITTERS_SQL = over_bill_records(
+    "SELECT subject, est_share FROM (SELECT key_value AS subject, count(*) / sum(count(*)) OVER () AS est_share "
+    "FROM subj WHERE key_value IS NOT NULL GROUP BY key_value) WHERE est_share >= 0.0075")
