@@ -18,27 +18,31 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(membership: DataFrame, member: str = "person_key", group: str = "bill_id",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(membership: DataFrame, member: str = "person_key", group: str = "bill_id") -> DataFrame:
     """Components of members linked through shared groups, labelled by their smallest member.
 
     Works on the member-group incidence table (a bipartite graph) instead of member
     pairs, so a group of g members costs g rows, not g*g.  Each round: every group takes
-    the smallest label of its members, then every member the smallest label of its
-    groups.  Returns ``member, component, component_size``.
+    the smallest label of its members, every member the smallest label of its groups,
+    then every member jumps to its label's label (labels are members of the same
+    component), which shortens long chains to a logarithmic number of rounds.  Rounds
+    run until no label changes.  Returns ``member, component, component_size``.
     """
-    links = _cut(membership.select(F.col(member).alias("m"), F.col(group).alias("g")).distinct())
-    labels = links.select("m").distinct().withColumn("label", F.col("m"))
-    labels = _cut(labels)
-    for _ in range(max_rounds):
+    links = _cut(membership.select(F.col(member).alias("m"), F.col(group).alias("g"))
+                 .where(F.col("m").isNotNull()).distinct())
+    labels = _cut(links.select("m").distinct().withColumn("label", F.col("m")))
+    while True:
         group_min = links.join(labels, "m").groupBy("g").agg(F.min("label").alias("glabel"))
         proposed = links.join(group_min, "g").groupBy("m").agg(F.min("glabel").alias("proposed"))
-        updated = (labels.join(proposed, "m", "left")
-                   .select("m", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                           (F.coalesce("proposed", "label") < F.col("label")).alias("changed")))
-        updated = _cut(updated)
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.drop("changed")
+        stepped = labels.join(proposed, "m", "left").select(
+            "m", F.least("label", F.coalesce("proposed", "label")).alias("label"),
+            F.col("label").alias("before"))
+        hop = stepped.select(F.col("m").alias("label"), F.col("label").alias("label_of_label"))
+        jumped = (stepped.join(hop, "label", "left")
+                  .select("m", F.least("label", F.coalesce("label_of_label", "label")).alias("label"), "before"))
+        jumped = _cut(jumped)
+        changed = jumped.where(F.col("label") != F.col("before")).limit(1).count()
+        labels = jumped.drop("before")
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
@@ -97,19 +101,19 @@ def weighted_pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.
     return ranks.where(F.col("vertex") != _SINK)
 
 
-def hop_distances(vertices: DataFrame, edges: DataFrame, start: DataFrame, max_hops: int = 1000) -> DataFrame:
+def hop_distances(vertices: DataFrame, edges: DataFrame, start: DataFrame) -> DataFrame:
     """Breadth-first hop counts from the ``start`` vertex ids over undirected edges.
 
     ``edges(src, dst)`` are folded into a distinct undirected adjacency first.  Each
-    round joins the frontier to the adjacency and removes visited vertices.  Returns
-    ``id, hops`` for reachable vertices.
+    round joins the frontier to the adjacency and removes visited vertices, until the
+    frontier is empty.  Returns ``id, hops`` for reachable vertices.
     """
     adj = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     adj = _cut(adj.where(F.col("src") != F.col("dst")).distinct())
     visited = _cut(start.select(F.col("id")).distinct().withColumn("hops", F.lit(0)))
     frontier = visited.select("id")
     hop = 0
-    while hop < max_hops:
+    while True:
         hop += 1
         nxt = (frontier.join(adj, frontier["id"] == adj["src"]).select(F.col("dst").alias("id")).distinct()
                .join(visited.select("id"), "id", "left_anti"))

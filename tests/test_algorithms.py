@@ -93,3 +93,11 @@ def test_hop_distance_starts_at_the_busiest_sponsor(spark, data_root):
     starts = hops.where(F.col("hops") == 0).collect()
     assert starts and all(r["name"] == person for r in starts)
     assert hops.groupBy("node_id").count().where("count > 1").count() == 0
+
+
+def test_components_on_a_long_chain(spark):
+    # A chain of 300 people linked pairwise by bills, made up for the test.
+    links = spark.createDataFrame([(f"p{i:03d}", i) for i in range(300)] + [(f"p{i + 1:03d}", i) for i in range(299)],
+                                  "person_key string, bill_id int")
+    rows = connected_components(links).collect()
+    assert {r["component"] for r in rows} == {"p000"} and {r["component_size"] for r in rows} == {300}
