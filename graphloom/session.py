@@ -53,8 +53,9 @@ def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
 def shared_dir(spark: SparkSession) -> str:
     """Folder on shared storage for staged tables and checkpoints.
 
-    Uses ``spark.checkpoint.dir``.  If the session has none, a fresh local folder is
-    made and registered as the checkpoint folder; that fallback suits local mode only.
+    Uses ``spark.checkpoint.dir``.  If the session has none and runs in local mode, a
+    fresh local folder is made and registered as the checkpoint folder; on a cluster a
+    missing setting is an error, since a machine-local folder is invisible to executors.
     """
     configured = _configured_checkpoint_dir(spark)
     sc = spark.sparkContext
@@ -62,6 +63,10 @@ def shared_dir(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    master = sc.master or ""
+    if not master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage; "
+                           "staged tables must be visible to every executor")
     local = tempfile.mkdtemp(prefix="graphloom-")
     log.warning("spark.checkpoint.dir is unset; using local folder %s (local mode only)", local)
     spark.conf.set("spark.checkpoint.dir", local)
