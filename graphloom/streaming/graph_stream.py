@@ -9,9 +9,11 @@ own output) does the following under ``root``:
                               id so far - an assigned id never changes;
 * ``candidates/batch_id=N``   candidate edges, recomputed for the bills this batch touches
                               (all their records, so repeated deliveries still multiply) and
-                              for older bills whose keys gained a node of another type.
+                              for older bills whose keys gained a node of another type;
+* ``properties/batch_id=N``   the winning seven properties of the nodes keyed by those bills.
 
-The current graph takes, per bill, the candidates of the latest batch that computed it.
+The current graph takes, per bill, the candidates of the latest batch that computed it, and
+per node the properties of the latest batch that computed them.
 """
 
 from __future__ import annotations
@@ -26,7 +28,8 @@ from graphloom.functions.keys import concat_key
 from graphloom.operators.flatten import flatten_records, flatten_values
 from graphloom.operators.ids import dense_ids
 from graphloom.operators.lookup import expand_repeats
-from graphloom.operators.nodes import node_keys, node_type_rank
+from graphloom.operators.nodes import create_nodes, node_keys, node_type_rank, update_node_properties
+from graphloom.functions.versions import BILL_PROPERTY_NAMES
 from graphloom.plans.bill_graph import candidates_for
 from graphloom.sources import json_lines
 from graphloom.sources.bills import BILL_COLUMNS
@@ -111,6 +114,8 @@ class GraphStream:
         candidates.write.mode("overwrite").parquet(self._path("candidates", batch_id))
         # Bills recomputed with no candidate at all still replace their older candidates.
         affected.write.mode("overwrite").parquet(self._path("recomputed", batch_id))
+        update_node_properties(dictionary, bills).write.mode("overwrite").parquet(
+            self._path("properties", batch_id))
 
     def start(self, lines: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         writer = lines.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
@@ -126,6 +131,16 @@ class GraphStream:
         return expand_repeats(created.select("src_name", "src_label", "dst_name", "dst_label",
                                              "relationship", "n"))
 
+    def vertices(self, spark: SparkSession) -> DataFrame:
+        """Current vertices: created nodes with their latest bill properties."""
+        nodes = create_nodes(self.dictionary(spark).drop("batch_id")).where(F.col("node_created") == 1)
+        props = spark.read.parquet(self._path("properties"))
+        latest = props.groupBy("node_id").agg(F.max("batch_id").alias("batch_id"))
+        props = props.join(latest, ["node_id", "batch_id"]).drop("batch_id")
+        return (nodes.join(props, "node_id", "left")
+                .select(F.col("node_id").alias("id"), F.col("key_value").alias("name"),
+                        F.col("node_type").alias("label"), *BILL_PROPERTY_NAMES))
+
     def dictionary(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self._path("dictionary"))
 

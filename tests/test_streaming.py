@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
-import json
 import os
 
 from graphloom.sources.bills import BILL_COLUMNS
@@ -99,4 +98,6 @@ def test_graph_stream_equals_batch_graph(spark, data_root, tmp_path):
     for r in stream.dictionary(spark).collect():
         ids_by_pair[(r["key_value"], r["node_type"])].add(r["node_id"])
     assert all(len(v) == 1 for v in ids_by_pair.values())
-    assert json.dumps(sorted(len(v) for v in ids_by_pair.values())[:1]) in ("[1]", "[]")
+    props = ["name", "label", "title", "updateDate", "billType", "billNumber", "introducedAt", "status", "statusDate"]
+    streamed = collections.Counter(tuple(r) for r in stream.vertices(spark).select(*props).collect())
+    assert streamed == collections.Counter(tuple(r) for r in g.vertices.select(*props).collect())
