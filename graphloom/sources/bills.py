@@ -56,3 +56,18 @@ def read_bills(spark: SparkSession, path: str, fmt: str = "json", *,
                 .option("mode", mode)
                 .json(path))
     return conform_bills(spark.read.format(fmt).load(path))
+
+
+def read_bills_schemaless(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
+    """Read each JSON record whole into one VARIANT column ``object``, with no schema.
+
+    Every member is kept, including undeclared ones and members whose type drifts;
+    ``bill_id`` is extracted when it is a JSON string.  A repeated member name keeps its
+    last value (``spark.sql.variant.allowDuplicateKeys``).
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    df = (spark.read.option("singleVariantColumn", "object").option("multiLine", multi_line)
+          .json(path))
+    kind = F.schema_of_variant(F.variant_get("object", "$.bill_id", "variant"))
+    return df.select(F.when(kind == "STRING", F.try_variant_get("object", "$.bill_id", "string")).alias("bill_id"),
+                     "object")

@@ -105,3 +105,17 @@ def test_stage_round_trip(spark, tmp_path):
     df = spark.createDataFrame([("b", "x\ty"), ("b", None), ("b", None)], "bill_id string, key_value string")
     back = stage(df, str(tmp_path / "stage"))
     assert collections.Counter(tuple(r) for r in back.collect()) == collections.Counter(tuple(r) for r in df.collect())
+
+
+def test_json_files_typed_and_schemaless(spark, tmp_path):
+    from graphloom.sources.bills import read_bills, read_bills_schemaless
+    # Records made up for the test, one with an undeclared member and a drifted type.
+    path = tmp_path / "bills.jsonl"
+    path.write_text('{"bill_id": "hr1-1", "congress": "110", "subjects": ["a"], "extra": 1}\n'
+                    '{"bill_id": 7, "congress": 111}\n', encoding="utf-8")
+    typed = {r["congress"]: r for r in read_bills(spark, str(path)).collect()}
+    assert typed["110"]["bill_id"] == "hr1-1" and typed["110"]["subjects"] == ["a"]
+    loose = read_bills_schemaless(spark, str(path))
+    assert loose.columns == ["bill_id", "object"]
+    got = sorted((r["bill_id"] or "", str(r["object"])) for r in loose.collect())
+    assert got[0][0] == "" and got[1][0] == "hr1-1" and '"extra":1' in got[1][1]
