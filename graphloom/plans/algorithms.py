@@ -79,23 +79,24 @@ def weighted_pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.
                 .select(F.col("vertex").alias("src"), F.lit(_SINK).alias("dst"), F.lit(1.0).alias("p")))
     spread = vs.select(F.lit(_SINK).alias("src"), F.col("vertex").alias("dst"), F.lit(1.0 / n).alias("p"))
     aug = _cut(real.unionByName(dangling).unionByName(spread))
-    everyone = _cut(vs.unionByName(spark.range(1).select(F.lit(_SINK).alias("vertex"))))
-    ranks = _cut(everyone.select("vertex", F.when(F.col("vertex") == _SINK, F.lit(0.0))
-                                 .otherwise(F.lit(1.0 / n)).alias("rank")))
+    # Teleport mass enters as one constant contribution row per vertex, scaled so that
+    # rank = d * (sum of contributions); the sink keeps its raw sum.
+    teleport = _cut(vs.select("vertex", F.lit((1 - damping) / (n * damping)).alias("c")))
+    ranks = _cut(vs.select("vertex", F.lit(1.0 / n).alias("rank"))
+                 .unionByName(spark.range(1).select(F.lit(_SINK).alias("vertex"), F.lit(0.0).alias("rank"))))
     it = 0
     while it < max_iter:
         prev = ranks
         for _ in range(block):
-            contrib = (aug.join(ranks.withColumnRenamed("vertex", "src"), "src")
-                       .groupBy(F.col("dst").alias("vertex")).agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
-            c = F.coalesce(F.col("c"), F.lit(0.0))
-            ranks = everyone.join(contrib, "vertex", "left").select(
-                "vertex", F.when(F.col("vertex") == _SINK, c)
-                .otherwise(F.lit((1 - damping) / n) + F.lit(damping) * c).alias("rank"))
+            moved = (aug.join(ranks.withColumnRenamed("vertex", "src"), "src")
+                     .select(F.col("dst").alias("vertex"), (F.col("p") * F.col("rank")).alias("c")))
+            total = moved.unionByName(teleport).groupBy("vertex").agg(F.sum("c").alias("c"))
+            ranks = total.select("vertex", F.when(F.col("vertex") == _SINK, F.col("c"))
+                                 .otherwise(F.lit(damping) * F.col("c")).alias("rank"))
             it += 1
         ranks = _cut(ranks)
-        delta = (ranks.join(prev.withColumnRenamed("rank", "old"), "vertex")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
+        delta = (ranks.join(prev.withColumnRenamed("rank", "old"), "vertex", "full_outer")
+                 .agg(F.sum(F.abs(F.coalesce("rank", F.lit(0.0)) - F.coalesce("old", F.lit(0.0))))).first()[0])
         if delta < tol:
             break
     return ranks.where(F.col("vertex") != _SINK)
