@@ -88,9 +88,15 @@ class GraphStream:
         keys = node_keys(batch_bills)
         max_id = 0
         if old_dict is not None:
-            cond = (keys["key_value"].eqNullSafe(old_dict["key_value"])
-                    & (keys["node_type"] == old_dict["node_type"]))
-            keys = keys.join(old_dict, cond, "left_anti")
+            # The batch's keys are few: find which of them the old dictionary knows by
+            # scanning it against the broadcast keys, then drop those (no shuffle of the
+            # old dictionary).
+            small = F.broadcast(keys.select(F.col("key_value").alias("k"), F.col("node_type").alias("t")))
+            known = (old_dict.join(small, old_dict["key_value"].eqNullSafe(small["k"])
+                                   & (old_dict["node_type"] == small["t"]), "left_semi")
+                     .select("key_value", "node_type"))
+            cond = keys["key_value"].eqNullSafe(known["key_value"]) & (keys["node_type"] == known["node_type"])
+            keys = keys.join(F.broadcast(known), cond, "left_anti")
             max_id = old_dict.agg(F.max("node_id")).first()[0] or 0
         fresh = dense_ids(keys.withColumn("_type_rank", node_type_rank()),
                           [F.col("_type_rank").asc(), F.col("key_value").asc_nulls_first()], "_seq",
