@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from graphloom.functions.keys import concat_key
 from graphloom.operators.flatten import flatten_records, flatten_values
 from graphloom.operators.ids import dense_ids
-from graphloom.operators.lookup import expand_repeats
+from graphloom.operators.lookup import DEFAULT_BROADCAST_ROWS, expand_repeats
 from graphloom.operators.nodes import create_nodes, node_keys, node_type_rank, update_node_properties
 from graphloom.functions.versions import BILL_PROPERTY_NAMES
 from graphloom.plans.bill_graph import candidates_for
@@ -88,15 +88,20 @@ class GraphStream:
         keys = node_keys(batch_bills)
         max_id = 0
         if old_dict is not None:
-            # The batch's keys are few: find which of them the old dictionary knows by
-            # scanning it against the broadcast keys, then drop those (no shuffle of the
-            # old dictionary).
-            small = F.broadcast(keys.select(F.col("key_value").alias("k"), F.col("node_type").alias("t")))
-            known = (old_dict.join(small, old_dict["key_value"].eqNullSafe(small["k"])
-                                   & (old_dict["node_type"] == small["t"]), "left_semi")
-                     .select("key_value", "node_type"))
-            cond = keys["key_value"].eqNullSafe(known["key_value"]) & (keys["node_type"] == known["node_type"])
-            keys = keys.join(F.broadcast(known), cond, "left_anti")
+            # A micro-batch's keys are usually few: then find which of them the old
+            # dictionary knows by scanning it against the broadcast keys and drop those,
+            # with no shuffle of the old dictionary.  A batch with more keys than the
+            # broadcast bound falls back to a shuffled anti-join.
+            cond = keys["key_value"].eqNullSafe(old_dict["key_value"]) & (keys["node_type"] == old_dict["node_type"])
+            if keys.count() <= DEFAULT_BROADCAST_ROWS:
+                small = F.broadcast(keys.select(F.col("key_value").alias("k"), F.col("node_type").alias("t")))
+                known = (old_dict.join(small, old_dict["key_value"].eqNullSafe(small["k"])
+                                       & (old_dict["node_type"] == small["t"]), "left_semi")
+                         .select("key_value", "node_type"))
+                cond = keys["key_value"].eqNullSafe(known["key_value"]) & (keys["node_type"] == known["node_type"])
+                keys = keys.join(F.broadcast(known), cond, "left_anti")
+            else:
+                keys = keys.join(old_dict, cond, "left_anti")
             max_id = old_dict.agg(F.max("node_id")).first()[0] or 0
         fresh = dense_ids(keys.withColumn("_type_rank", node_type_rank()),
                           [F.col("_type_rank").asc(), F.col("key_value").asc_nulls_first()], "_seq",
