@@ -47,9 +47,17 @@ def dense_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_densely(keys, [F.col("bill_id").asc_nulls_first()], "id", stage_path=stage)
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def create_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dictionary rows with their 0/1 node creation status."""
-    return bill_graph(spark, data_dir, "create_nodes").nodes
+    """Dictionary rows with their 0/1 node creation status; created nodes are written to
+    the vertex table."""
+    g = bill_graph(spark, data_dir, "create_nodes")
+    g.vertices.write.mode("overwrite").parquet(f"{g.run_dir}/vertices")
+    return g.nodes
 
 
 def create_labelled_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +67,12 @@ def create_labelled_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def update_node_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The winning seven properties per matched node id."""
-    return bill_graph(spark, data_dir, "update_node_properties").properties
+    """The winning seven properties per matched node id, with a 0/1 update status
+    recorded per candidate (dictionary row, record) pair."""
+    g = bill_graph(spark, data_dir, "update_node_properties")
+    nodes.node_update_statuses(g.dictionary, g.bills).write.mode("overwrite").parquet(
+        f"{g.run_dir}/update_statuses")
+    return _written(g.properties, f"{g.run_dir}/properties")
 
 
 def inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +82,13 @@ def inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every candidate edge with its 0/1 creation status."""
+    """Every candidate edge with its 0/1 creation status; created edges are written to
+    the edge table."""
     g = bill_graph(spark, data_dir, "create_relationships")
-    return expand_repeats(g.candidates.select("src", "dst", "relationship", "node_created", "n"))
+    candidates = _written(g.candidates, f"{g.stage_dir}/candidates")
+    expand_repeats(candidates.where(F.col("node_created") == 1).select(*EDGE_COLUMNS, "n")) \
+        .write.mode("overwrite").parquet(f"{g.run_dir}/edges")
+    return expand_repeats(candidates.select("src", "dst", "relationship", "node_created", "n"))
 
 
 def edges_subject_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +117,9 @@ def edges_member_of_cosponsor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bill_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vertex table: created nodes with name, label and bill properties."""
-    return bill_graph(spark, data_dir, "bill_vertices").vertices
+    """The vertex table (written): created nodes with name, label and bill properties."""
+    g = bill_graph(spark, data_dir, "bill_vertices")
+    return _written(g.vertices, f"{g.run_dir}/vertices")
 
 
 def resolve_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:

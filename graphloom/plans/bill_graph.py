@@ -224,6 +224,11 @@ class BillGraph:
     dedupe: bool = False
     prior_dictionary: DataFrame | None = None
 
+    @property
+    def run_dir(self) -> str:
+        """The folder holding ``stage_dir``, where a job writes its final tables."""
+        return self.stage_dir.rstrip("/").rsplit("/", 1)[0]
+
     @cached_property
     def subjects(self) -> DataFrame:
         path = f"{self.stage_dir}/subjects"
