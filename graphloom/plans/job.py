@@ -53,6 +53,7 @@ class BillGraphJob:
 
     @property
     def edges(self) -> DataFrame:
+        """The edge table: created candidates expanded to one row per edge."""
         return expand_repeats(counted_edges_of(self.candidates, self.graph.dedupe))
 
     # ---- audit tables ------------------------------------------------------------
@@ -62,6 +63,13 @@ class BillGraphJob:
         return expand_repeats(c.select("node_created", "n"))
 
     def audit_tables(self) -> dict[str, DataFrame]:
+        """The 13 audit tables of one run, keyed by their folder name under ``logs/``.
+
+        Node lists (``keyNodeList``, ``unionValues``, ``bills``), the key joins behind the
+        subject edges (``billRelID``, ``billsRel``), the bill update join and its statuses
+        (``nodeBillUpdateDetails``, ``nodeBillDetails``), the sponsor membership bridge
+        (``congressSponsorlRel``) and one 0/1 status per candidate edge of each kind.
+        """
         g = self.graph
         d = g.dictionary
         k = ["key_value", "node_id", "node_type"]
