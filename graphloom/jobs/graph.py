@@ -253,3 +253,23 @@ def bill_graph_with_prior_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     job.graph.prior_dictionary = prior
     paths = job.run(("subjects", "dictionary", "candidates", "vertices", "edges"))
     return spark.read.parquet(paths["edges"]).select(*EDGE_COLUMNS)
+
+
+def bill_vertices_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vertex table with bill properties brought up to date from the change feed.
+
+    Each node whose key is a bill_id takes the latest version of that bill across its
+    records and its change messages (repeated deliveries counted once); other vertices
+    keep null properties.  Messages for bills with no record are ignored.
+    """
+    from graphloom.functions.versions import BILL_PROPERTY_NAMES
+    from graphloom.plans.feed import bill_updates_merge
+    from graphloom.sources.tables import read_table
+    g = bill_graph(spark, data_dir, "bill_vertices_current")
+    merged, _ = bill_updates_merge(g.bills, read_table(spark, data_dir, "bill_updates"))
+    created = g.nodes.where(F.col("node_created") == 1)
+    joined = created.join(merged, created["key_value"] == merged["bill_id"], "left")
+    current = joined.select(F.col("node_id").alias("id"), F.col("key_value").alias("name"),
+                            F.col("node_type").alias("label"),
+                            F.array().cast("array<string>").alias("labels"), *BILL_PROPERTY_NAMES)
+    return _written(current, f"{g.run_dir}/vertices_current")

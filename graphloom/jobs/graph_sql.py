@@ -143,3 +143,15 @@ AUDIT_OUTPUTS_SQL = over_bill_records("""SELECT * FROM (
 GRAPH_EXPORT_SQL = over_bill_records(
     "SELECT 'vertex' AS kind, node_type AS part, count(*) AS n_rows FROM vert GROUP BY node_type "
     "UNION ALL SELECT 'edge', relationship, count(*) FROM edges GROUP BY relationship")
+
+# Vertices with properties from the latest version across records and change messages.
+BILL_VERTICES_CURRENT_SQL = over_bill_records(
+    ", msgs AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY update_id) AS dup FROM bill_updates) "
+    "WHERE dup = 1), versions AS ("
+    "SELECT bill_id, official_title, updated_at, bill_type, number, introduced_at, status, status_at FROM b "
+    "UNION ALL SELECT bill_id, official_title, updated_at, bill_type, number, introduced_at, status, status_at "
+    "FROM msgs WHERE bill_id IN (SELECT bill_id FROM b)), "
+    "win AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY bill_id ORDER BY " + WINNER_ORDER
+    + ") AS rn FROM (SELECT *, " + INSTANT_EXPR.format(c="updated_at") + " AS iv FROM versions)) WHERE rn = 1) "
+    "SELECT v.node_id AS id, v.key_value AS name, v.node_type AS label, CAST([] AS VARCHAR[]) AS labels, "
+    + _PROPS + " FROM vert v LEFT JOIN win ON v.key_value = win.bill_id")

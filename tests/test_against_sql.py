@@ -24,6 +24,7 @@ CASES = {
     "edges_member_of_sponsor": (graph.edges_member_of_sponsor, graph_sql.EDGES_MEMBER_OF_SPONSOR_SQL),
     "edges_member_of_cosponsor": (graph.edges_member_of_cosponsor, graph_sql.EDGES_MEMBER_OF_COSPONSOR_SQL),
     "bill_vertices": (graph.bill_vertices, graph_sql.BILL_VERTICES_SQL),
+    "bill_vertices_current": (graph.bill_vertices_current, graph_sql.BILL_VERTICES_CURRENT_SQL),
     "resolve_endpoints": (graph.resolve_endpoints, graph_sql.RESOLVE_ENDPOINTS_SQL),
     "bridge_join": (graph.bridge_join, graph_sql.BRIDGE_JOIN_SQL),
     "bill_graph_build": (graph.bill_graph_build, graph_sql.BILL_GRAPH_BUILD_SQL),
