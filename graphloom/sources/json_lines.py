@@ -70,6 +70,15 @@ def _struct_of(value: Column, fields: list[str]) -> Column:
                   F.struct(*[_text(F.variant_get(value, f"$.{f}", "variant")).alias(f) for f in fields]))
 
 
+def _parsed_object() -> Column:
+    """True for a line that parsed as exactly one value which is an object.
+
+    Once the cleaned text parses as one value, it is an object exactly when it starts
+    with ``{`` - a string test instead of inspecting the parsed value.
+    """
+    return F.col("one_value") & F.col("clean").startswith("{")
+
+
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``clean`` (cleaned text), ``one_value`` and ``v`` (the parsed value or null)."""
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -85,7 +94,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def verdict(v: Column, clean: Column, one_value: Column) -> Column:
-    """The first rule a parsed line breaks, or ``ok``."""
+    """The first rule a parsed line breaks, or ``ok`` (columns of :func:`parse_lines`)."""
     bill_id = _member(v, "bill_id")
     shape_ok = F.lit(True)
     for name in STRING_MEMBERS:
@@ -107,7 +116,7 @@ def verdict(v: Column, clean: Column, one_value: Column) -> Column:
     bill_text = F.when(_kind(bill_id) == "STRING", F.try_variant_get(bill_id, "$", "string"))
     return (F.when(clean == "", "empty")
             .when(~one_value, "not_json")
-            .when(~_is_object(v), "not_object")
+            .when(~(one_value & clean.startswith("{")), "not_object")
             .when(F.coalesce(bill_text, F.lit("")) == "", "no_bill_id")
             .when(~F.coalesce(shape_ok, F.lit(False)), "bad_shape")
             .otherwise("ok"))
@@ -138,15 +147,13 @@ def typed_fields(v: Column) -> list[Column]:
 
 def scan_typed(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Lines that parse as one JSON object, read into the 14 declared bill fields."""
-    parsed = parse_lines(lines)
-    objects = parsed.where(_is_object(F.col("v")))
+    objects = parse_lines(lines).where(_parsed_object())
     return objects.select(*keep, *typed_fields(F.col("v")))
 
 
 def scan_schemaless(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Lines that parse as one JSON object, kept whole as a VARIANT ``object``."""
-    parsed = parse_lines(lines)
-    objects = parsed.where(_is_object(F.col("v")))
+    objects = parse_lines(lines).where(_parsed_object())
     bill_id = _member(F.col("v"), "bill_id")
     return objects.select(*keep, F.when(_kind(bill_id) == "STRING",
                                         F.try_variant_get(bill_id, "$", "string")).alias("bill_id"),
