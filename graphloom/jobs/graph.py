@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphloom.functions.versions import BILL_PROPERTY_NAMES
 from graphloom.jobs.common import bill_graph, bill_records
 from graphloom.operators.ids import dense_ids as number_densely
 from graphloom.operators.lookup import expand_repeats
@@ -17,11 +18,13 @@ from graphloom.plans.bill_graph import (
     sponsor_facts,
     subject_facts,
 )
-from graphloom.plans.job import BillGraphJob
+from graphloom.plans.feed import bill_updates_merge
+from graphloom.plans.job import AUDIT_TABLES, BillGraphJob
 from graphloom.session import new_run_dir
 from graphloom.sinks.files import export_graph, read_export
 from graphloom.sinks.graph_store import FolderGraphStore, load_graph
-from graphloom.sources.tsv import TSV_CSV_OPTIONS
+from graphloom.sources.tables import read_table
+from graphloom.sources.tsv import TSV_CSV_OPTIONS, parse_tsv_lines
 
 
 def _edges_of(spark, data_dir, name, kind):
@@ -172,7 +175,6 @@ def bill_graph_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 13 audit tables written as tab-separated text, with their read-back row counts."""
-    from graphloom.plans.job import AUDIT_TABLES
     out = new_run_dir(spark, "audit_outputs")
     paths = BillGraphJob(bill_records(spark, data_dir), out).run(("audit",))
     counts = [spark.read.option("multiLine", "true").options(**TSV_CSV_OPTIONS).csv(paths[name])
@@ -245,8 +247,6 @@ def bill_graph_with_prior_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier id; keys the data no longer has are left out of the graph.  Returns the edge
     table read back, with the same columns as the whole job.
     """
-    from graphloom.sources.tables import read_table
-    from graphloom.sources.tsv import parse_tsv_lines
     prior = parse_tsv_lines(read_table(spark, data_dir, "prior_node_lines"))
     out = new_run_dir(spark, "bill_graph_with_prior_ids")
     job = BillGraphJob(bill_records(spark, data_dir), out)
@@ -262,9 +262,6 @@ def bill_vertices_current(spark: SparkSession, data_dir: str) -> DataFrame:
     records and its change messages (repeated deliveries counted once); other vertices
     keep null properties.  Messages for bills with no record are ignored.
     """
-    from graphloom.functions.versions import BILL_PROPERTY_NAMES
-    from graphloom.plans.feed import bill_updates_merge
-    from graphloom.sources.tables import read_table
     g = bill_graph(spark, data_dir, "bill_vertices_current")
     merged, _ = bill_updates_merge(g.bills, read_table(spark, data_dir, "bill_updates"))
     created = g.nodes.where(F.col("node_created") == 1)
