@@ -56,7 +56,7 @@ _SINK = "\u0000dangling"
 
 
 def weighted_pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
-                      tol: float = 1e-9, max_iter: int = 600, block: int = 10) -> DataFrame:
+                      rel_tol: float = 1e-4, max_iter: int = 2000, block: int = 10) -> DataFrame:
     """PageRank over ``edges(src, dst, w)`` with dangling mass spread evenly.
 
     rank(v) = (1-d)/V + d * (sum_u rank(u) w(u,v)/W(u) + D/V), ranks summing to 1.
@@ -65,8 +65,11 @@ def weighted_pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.
     out-edges links to the sink, and the sink links to every vertex with weight 1/V.  A
     round is then one join and one sum with no global aggregate, so ``block`` rounds are
     chained lazily between checkpoints; the sink lags one round, which leaves the fixed
-    point unchanged.  Stops when the L1 change over a block falls below ``tol``.
-    Returns ``vertex, rank``.
+    point unchanged.  Every rank is at least (1-d)/V, and the iteration contracts by about
+    d per round, so after a block whose L1 change is ``delta`` the remaining error is at
+    most about ``delta * d**block / (1 - d**block)``; iteration stops once that is below
+    ``rel_tol`` times (1-d)/V, i.e. every rank is within ``rel_tol`` relative of the fixed
+    point.  Returns ``vertex, rank``.
     """
     spark = vertices.sparkSession
     vs = _cut(vertices.select(F.col("vertex")).distinct())
@@ -97,7 +100,8 @@ def weighted_pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.
         ranks = _cut(ranks)
         delta = (ranks.join(prev.withColumnRenamed("rank", "old"), "vertex", "full_outer")
                  .agg(F.sum(F.abs(F.coalesce("rank", F.lit(0.0)) - F.coalesce("old", F.lit(0.0))))).first()[0])
-        if delta < tol:
+        shrink = damping ** block
+        if delta * shrink / (1 - shrink) < rel_tol * (1 - damping) / n:
             break
     return ranks.where(F.col("vertex") != _SINK)
 
