@@ -6,7 +6,17 @@ import os
 
 import pytest
 
-from graphloom.jobs import analytics, analytics_sql, graph, graph_sql, io, relational, relational_sql
+from graphloom.jobs import (
+    algorithms,
+    algorithms_sql,
+    analytics,
+    analytics_sql,
+    graph,
+    graph_sql,
+    io,
+    relational,
+    relational_sql,
+)
 from tests.conftest import duckdb_over, rows_of, sql_rows
 
 CASES = {
@@ -25,6 +35,8 @@ CASES = {
     "edges_member_of_cosponsor": (graph.edges_member_of_cosponsor, graph_sql.EDGES_MEMBER_OF_COSPONSOR_SQL),
     "bill_vertices": (graph.bill_vertices, graph_sql.BILL_VERTICES_SQL),
     "bill_vertices_current": (graph.bill_vertices_current, graph_sql.BILL_VERTICES_CURRENT_SQL),
+    "hop_distance_from_person": (algorithms.hop_distance_from_person, algorithms_sql.HOP_DISTANCE_FROM_PERSON_SQL),
+    "cosponsor_components": (algorithms.cosponsor_components, algorithms_sql.COSPONSOR_COMPONENTS_SQL),
     "resolve_endpoints": (graph.resolve_endpoints, graph_sql.RESOLVE_ENDPOINTS_SQL),
     "bridge_join": (graph.bridge_join, graph_sql.BRIDGE_JOIN_SQL),
     "bill_graph_build": (graph.bill_graph_build, graph_sql.BILL_GRAPH_BUILD_SQL),
