@@ -14,6 +14,7 @@ from graphloom.jobs import (
     graph,
     graph_sql,
     io,
+    io_sql,
     relational,
     relational_sql,
 )
@@ -57,6 +58,7 @@ CASES = {
     "order_by": (relational.order_by, relational_sql.ORDER_BY_SQL),
     "union_distinct": (relational.union_distinct, relational_sql.UNION_DISTINCT_SQL),
     "tsv_scan": (io.tsv_scan, analytics_sql.TSV_SCAN_SQL),
+    "bill_json_validate": (io.bill_json_validate, io_sql.BILL_JSON_VALIDATE_SQL),
     "tsv_sink": (io.tsv_sink, graph_sql.NODE_DICTIONARY_SQL),
     "stage_roundtrip": (io.stage_roundtrip, relational_sql.FLATTEN_VALUES_SQL),
     "member_congress_activity": (analytics.member_congress_activity, analytics_sql.MEMBER_CONGRESS_ACTIVITY_SQL),
