@@ -59,6 +59,8 @@ CASES = {
     "union_distinct": (relational.union_distinct, relational_sql.UNION_DISTINCT_SQL),
     "tsv_scan": (io.tsv_scan, analytics_sql.TSV_SCAN_SQL),
     "bill_json_validate": (io.bill_json_validate, io_sql.BILL_JSON_VALIDATE_SQL),
+    "json_scan_typed": (io.json_scan_typed, io_sql.JSON_SCAN_TYPED_SQL),
+    "bill_json_ingest": (io.bill_json_ingest, io_sql.BILL_JSON_INGEST_SQL),
     "tsv_sink": (io.tsv_sink, graph_sql.NODE_DICTIONARY_SQL),
     "stage_roundtrip": (io.stage_roundtrip, relational_sql.FLATTEN_VALUES_SQL),
     "member_congress_activity": (analytics.member_congress_activity, analytics_sql.MEMBER_CONGRESS_ACTIVITY_SQL),
