@@ -2,12 +2,31 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from graphloom.llm.exact_dedup import exact_duplicates
+from graphloom.llm.packing import pack_documents
+from graphloom.llm.token_files import token_ids
 from graphloom.sources.tables import read_table
 
 
+def _tokenizer(name: str) -> str:
+    """A public tokenizer file of the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of equal texts it belongs to and the row that stays."""
     return exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token pieces with their places in sequences of 1,024 tokens."""
+    return pack_documents(read_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"), end_id=2)
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token ids as read back from the written files."""
+    return token_ids(read_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"), end_id=1)
