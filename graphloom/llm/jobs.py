@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graphloom.llm.exact_dedup import exact_duplicates
 from graphloom.llm.packing import pack_documents
+from graphloom.llm.quality import judge_quality
 from graphloom.llm.token_files import token_ids
 from graphloom.sources.tables import read_table
 
@@ -30,3 +31,10 @@ def packing(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token ids as read back from the written files."""
     return token_ids(read_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"), end_id=1)
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's base counts and whether the quality rules keep it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return judge_quality(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                                      "base_failed", "kept")

@@ -78,7 +78,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 1024,
-                   open_bins: int = 8192, pieces_per_task: int = 500_000) -> DataFrame:
+                   open_bins: int = 1 << 18, pieces_per_task: int = 250_000) -> DataFrame:
     """Lay every document out in sequences of at most ``capacity`` tokens.
 
     Returns one row per piece: ``doc_id, piece, start, length, ids_crc32, sequence_id,
@@ -98,8 +98,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
             placed = np.array([bins.place(n) for n in batch["length"].to_pylist()], np.int64).reshape(-1, 2)
             yield batch.append_column("number", pa.array(placed[:, 0])).append_column("offset", pa.array(placed[:, 1]))
 
-    # Few large groups leave few half-filled sequences; a group's size is fixed.
-    packed = parts.repartition(n_tasks).mapInArrow(
+    # Few large groups leave few half-filled sequences; a group's size is fixed.  Long pieces
+    # come first, so that the short ones can fill what those leave.
+    packed = parts.repartition(n_tasks).sortWithinPartitions(F.desc("length")).mapInArrow(
         pack, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, number bigint, offset bigint")
     packed = packed.withColumn("task", F.spark_partition_id().cast("bigint"))
     alone = pieces.where(full).select("*", F.monotonically_increasing_id().alias("number"), F.lit(0).cast("bigint")
