@@ -5,11 +5,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from graphloom.llm.exact_dedup import exact_duplicates
+from graphloom.llm.licenses import find_licenses
 from graphloom.llm.packing import pack_documents
 from graphloom.llm.quality import judge_quality
 from graphloom.llm.token_files import token_ids
+from graphloom.llm.toxicity import fit_classifier, score_toxicity
 from graphloom.sources.tables import read_table
 
 
@@ -38,3 +41,16 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return judge_quality(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                                       "base_failed", "kept")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known licence texts and notices in every document."""
+    return find_licenses(read_table(spark, data_dir, "documents"))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document; one in five by its id's checksum is held out of the fit."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = fit_classifier(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")

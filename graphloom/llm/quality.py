@@ -33,28 +33,33 @@ def text_counts(docs: DataFrame) -> DataFrame:
             .withColumn("lines", lines)
             .withColumn("n_dup_lines", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint"))
             .drop("lines"))
-    # Equal windows have equal hashes, so all-different hashes settle a text at once.  Else its
-    # windows are sorted with their places, and neighbours are compared word by word.
-    n_windows = F.greatest(F.col("n_words") - 2, F.lit(0)).cast("int")
-    second, third = F.slice("words", F.lit(2), n_windows), F.slice("words", F.lit(3), n_windows)
-    docs = docs.withColumn("windows", F.arrays_zip(
-        F.slice("words", F.lit(1), n_windows).alias("a"), second.alias("b"), third.alias("c")))
-    prints = F.transform("windows", lambda w: F.xxhash64(w))
-    docs = docs.withColumn("prints", prints)
-    may_repeat = F.size(F.array_distinct("prints")) < F.size("prints")
-    docs = docs.withColumn("sorted", F.when(may_repeat, F.sort_array(F.arrays_zip(
-        F.col("prints").alias("print"), F.col("windows").alias("window"),
-        F.sequence(F.lit(0), n_windows - 1).alias("at")))))
-    docs = docs.drop("windows", "prints")
-
-    def place_if_repeated(x: Column, i: Column) -> Column:
-        before, after = F.get("sorted", i - 1), F.get("sorted", i + 1)
-        same = F.coalesce(before["window"] == x["window"], F.lit(False)) | F.coalesce(after["window"] == x["window"], F.lit(False))
-        return F.when(same, x["at"])
-
-    docs = docs.withColumn("places", F.array_compact(F.transform("sorted", place_if_repeated))).drop("sorted")
+    # A window is one number: its hash, with its place in the low bits.  Sorted, equal windows
+    # are neighbours; those that agree in the hash's bits are then compared word by word.
+    size = F.pow(F.lit(2), F.length(F.bin("n_words"))).cast("bigint")
+    docs = docs.withColumn("size", size).withColumn("windows", F.sort_array(F.transform(
+        F.slice("words", F.lit(1), F.greatest(F.col("n_words") - 2, F.lit(0)).cast("int")),
+        lambda word, i: F.xxhash64(word, F.get("words", i + 1), F.get("words", i + 2))
+        .bitwiseAND(-F.col("size")).bitwiseOR(i.cast("bigint")))))
+
+    def near(x: Column, y: Column) -> Column:
+        return x.bitwiseXOR(y).between(F.lit(0), F.col("size") - 1)
+
+    docs = docs.withColumn("alike", F.filter("windows", lambda x, i: near(x, F.get("windows", i + 1))
+                                             | near(x, F.get("windows", i - 1)))).drop("windows")
+
+    def same(x: Column, y: Column) -> Column:
+        def word(window: Column, k: int) -> Column:
+            return F.get("words", window.bitwiseAND(F.col("size") - 1).cast("int") + k)
+        return near(x, y) & (word(x, 0) == word(y, 0)) & (word(x, 1) == word(y, 1)) & (word(x, 2) == word(y, 2))
+
+    docs = docs.withColumn("places", F.transform(
+        F.filter("alike", lambda x, i: same(x, F.get("alike", i + 1)) | same(x, F.get("alike", i - 1))),
+        lambda x: x.bitwiseAND(F.col("size") - 1))).drop("alike", "size")
     covered = F.array_distinct(F.concat("places", F.transform("places", lambda p: p + 1), F.transform("places", lambda p: p + 2)))
-    return docs.withColumn("n_repeat_words", F.coalesce(F.size(covered), F.lit(0)).cast("bigint")).drop("places")
+    # Spark copies a deterministic expression into every filter above it, and so into the
+    # lambdas of the next; the random term keeps the steps apart.
+    n_repeat = F.when(F.rand() >= 0, F.size(covered).cast("bigint"))
+    return docs.withColumn("n_repeat_words", n_repeat).drop("places")
 
 
 def base_failed() -> Column:
@@ -74,7 +79,7 @@ def default_rules() -> dict[str, Column]:
     return {
         "symbols": F.col("n_symbols") * 5 > n,
         "word_length": (F.col("word_chars") < 2 * n) | (F.col("word_chars") > 20 * n),
-        "repeated_lines": F.col("n_dup_lines") * 10 > 3 * F.size(F.split(text, "\n")),
+        "repeated_lines": F.col("n_dup_lines") * 2 > F.size(F.split(text, "\n")),
         "shouting": (upper > lower),
         "few_letters": (upper + lower) * 2 < F.col("word_chars"),
         "no_sentences": F.regexp_count(text, F.lit(r"[.!?;:。]")) * 200 < n,
@@ -88,8 +93,9 @@ def order_rules(counted: DataFrame, rules: dict[str, Column], sample_rows: int =
     The rows come from the start of the table's partitions; an order fitted to an unlike
     sample costs time and nothing else.
     """
-    sample = counted.limit(sample_rows).persist()
+    rows = counted.limit(sample_rows).persist()
     try:
+        sample = rows.where("not base_failed")
         seconds = {"": 0.0}
         rejected = {}
         for name, rule in {"": F.lit(False), **rules}.items():
@@ -98,7 +104,7 @@ def order_rules(counted: DataFrame, rules: dict[str, Column], sample_rows: int =
             seconds[name] = time.perf_counter() - began
         gain = {name: (rejected[name] + 0.5) / max(seconds[name], 1e-3) for name in rules}
     finally:
-        sample.unpersist()
+        rows.unpersist()
     return sorted(rules, key=gain.get, reverse=True)
 
 
@@ -110,7 +116,7 @@ def judge_quality(docs: DataFrame, rules: dict[str, Column] | None = None, sampl
     """
     rules = default_rules() if rules is None else rules
     counted = text_counts(docs).withColumn("base_failed", base_failed())
-    order = order_rules(counted.where("not base_failed"), rules, sample_rows)
+    order = order_rules(counted, rules, sample_rows)
     kept = F.when(F.col("base_failed"), F.lit(False))
     for name in order:
         kept = kept.when(rules[name], F.lit(False))
