@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from graphloom.llm.exact_dedup import exact_duplicates
 from graphloom.llm.licenses import find_licenses
+from graphloom.llm.minhash import near_duplicates
 from graphloom.llm.packing import pack_documents
 from graphloom.llm.quality import judge_quality
 from graphloom.llm.token_files import token_ids
@@ -54,3 +55,8 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     model = fit_classifier(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its component of near-duplicates and whether it stays."""
+    return near_duplicates(read_table(spark, data_dir, "documents"))
