@@ -11,6 +11,7 @@ from graphloom.llm.exact_dedup import exact_duplicates
 from graphloom.llm.licenses import find_licenses
 from graphloom.llm.minhash import near_duplicates
 from graphloom.llm.packing import pack_documents
+from graphloom.llm.passages import remove_repeated_passages
 from graphloom.llm.quality import judge_quality
 from graphloom.llm.token_files import token_ids
 from graphloom.llm.toxicity import fit_classifier, score_toxicity
@@ -60,3 +61,10 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its component of near-duplicates and whether it stays."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes or more that occur earlier."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_passages(docs).select("doc_id", "n_bytes", "n_removed", "n_spans",
+                                                 F.sha2("kept_bytes", 256).alias("kept_sha256"))

@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from graphloom.session import new_run_dir
 
 
+# The staged table replaces the shuffle files it was made from, so they can go at once.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Workspace:
     """A fresh folder on shared storage for the intermediate tables of one run."""
 
@@ -25,5 +29,10 @@ class Workspace:
         then shuffles both sides itself, so adaptive execution can split a hot key.
         """
         path = f"{self.path}/{name}"
-        df.write.option("compression", "zstd").parquet(path)
+        before = self.spark.conf.get(SHUFFLE_CLEANUP, "false")
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.option("compression", "zstd").parquet(path)
+        finally:
+            self.spark.conf.set(SHUFFLE_CLEANUP, before)
         return self.spark.read.schema(df.schema).parquet(path)
