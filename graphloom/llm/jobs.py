@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from graphloom.llm.exact_dedup import exact_duplicates
 from graphloom.llm.licenses import find_licenses
+from graphloom.llm.lines import remove_repeated_lines
 from graphloom.llm.minhash import near_duplicates
 from graphloom.llm.packing import pack_documents
 from graphloom.llm.passages import remove_repeated_passages
@@ -68,3 +69,8 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_passages(docs).select("doc_id", "n_bytes", "n_removed", "n_spans",
                                                  F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the lines that do not repeat an earlier line of the corpus."""
+    return remove_repeated_lines(read_table(spark, data_dir, "documents"))
