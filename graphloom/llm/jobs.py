@@ -13,6 +13,7 @@ from graphloom.llm.lines import remove_repeated_lines
 from graphloom.llm.minhash import near_duplicates
 from graphloom.llm.packing import pack_documents
 from graphloom.llm.passages import remove_repeated_passages
+from graphloom.llm.pieces import decode_documents, encode_documents
 from graphloom.llm.quality import judge_quality
 from graphloom.llm.token_files import token_ids
 from graphloom.llm.toxicity import fit_classifier, score_toxicity
@@ -74,3 +75,11 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the lines that do not repeat an earlier line of the corpus."""
     return remove_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded into pieces and decoded again: counts and a checksum of the decoded text."""
+    model = _tokenizer("piece_bpe_32k.model")
+    encoded = encode_documents(read_table(spark, data_dir, "documents"), model)
+    return decode_documents(encoded, model).select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                                                   F.hash("ids").alias("ids_hash"), F.crc32("text").alias("text_crc32"))
