@@ -123,10 +123,10 @@ NODE_DICTIONARY_EXTEND_SQL = over_bill_records(
 # Exact values; the job's estimates equal them where a congress has fewer than about
 # 1,100 distinct cosponsors (it recounts those exactly) and for every subject share.
 APPROX_DISTINCT_COSPONSORS_SQL = """
-SELECT congress, CAST(count(DISTINCT c.name || ' ' || c.state) AS DOUBLE) AS est_people
-FROM bill_records, unnest(cosponsors) AS t(c)
-WHERE congress IS NOT NULL AND c.name || ' ' || c.state IS NOT NULL
-GROUP BY congress
+SELECT b.congress, CAST(count(DISTINCT c.name || ' ' || c.state) AS DOUBLE) AS est_people
+FROM bill_records b LEFT JOIN LATERAL unnest(b.cosponsors) AS t(c) ON true
+WHERE b.congress IS NOT NULL
+GROUP BY b.congress
 """
 APPROX_SUBJECT_HEAVY_HITTERS_SQL = over_bill_records(
     "SELECT subject, est_share FROM (SELECT key_value AS subject, count(*) / sum(count(*)) OVER () AS est_share "

@@ -55,11 +55,22 @@ def attach_nodes(facts: DataFrame, key_col: str, dictionary: DataFrame, prefix:
     return facts.join(lookup, facts[key_col] == lookup[f"{prefix}_name"], "inner")
 
 
-def expand_repeats(df: DataFrame, count_col: str = "n") -> DataFrame:
+def repeat_chunks(df: DataFrame, count_col: str = "n", chunk: int = 10_000) -> DataFrame:
+    """Split each row's repeat count into rows of at most ``chunk`` repeats, dealt out evenly."""
+    count = F.col(count_col).cast("bigint")
+    return (df.where(count > 0)
+            .withColumn("_start", F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1, F.lit(chunk).cast("bigint"))))
+            .withColumn(count_col, F.least(count - F.col("_start"), F.lit(chunk).cast("bigint")))
+            .drop("_start")
+            .repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+
+
+def expand_repeats(df: DataFrame, count_col: str = "n", chunk: int = 10_000) -> DataFrame:
     """Turn each row carrying a repeat count into that many identical rows.
 
-    Facts are counted per bill before the joins, so repeat counts stay per-bill small and
-    the expansion is a narrow, per-partition step.
+    A bill delivered very often has counts that grow with the square of its deliveries, so
+    the counts are dealt out in chunks first and no task writes more than its share.
     """
-    return (df.withColumn("_repeat", F.explode(F.array_repeat(F.lit(True), F.col(count_col).cast("int"))))
+    return (repeat_chunks(df, count_col, chunk)
+            .withColumn("_repeat", F.explode(F.array_repeat(F.lit(True), F.col(count_col).cast("int"))))
             .drop("_repeat", count_col))

@@ -56,7 +56,7 @@ _SINK = "\u0000dangling"
 
 
 def weighted_pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
-                      rel_tol: float = 1e-4, max_iter: int = 2000, block: int = 10) -> DataFrame:
+                      rel_tol: float = 1e-4, block: int = 10) -> DataFrame:
     """PageRank over ``edges(src, dst, w)`` with dangling mass spread evenly.
 
     rank(v) = (1-d)/V + d * (sum_u rank(u) w(u,v)/W(u) + D/V), ranks summing to 1.
@@ -87,8 +87,7 @@ def weighted_pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.
     teleport = _cut(vs.select("vertex", F.lit((1 - damping) / (n * damping)).alias("c")))
     ranks = _cut(vs.select("vertex", F.lit(1.0 / n).alias("rank"))
                  .unionByName(spark.range(1).select(F.lit(_SINK).alias("vertex"), F.lit(0.0).alias("rank"))))
-    it = 0
-    while it < max_iter:
+    while True:
         prev = ranks
         for _ in range(block):
             moved = (aug.join(ranks.withColumnRenamed("vertex", "src"), "src")
@@ -96,7 +95,6 @@ def weighted_pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.
             total = moved.unionByName(teleport).groupBy("vertex").agg(F.sum("c").alias("c"))
             ranks = total.select("vertex", F.when(F.col("vertex") == _SINK, F.col("c"))
                                  .otherwise(F.lit(damping) * F.col("c")).alias("rank"))
-            it += 1
         ranks = _cut(ranks)
         delta = (ranks.join(prev.withColumnRenamed("rank", "old"), "vertex", "full_outer")
                  .agg(F.sum(F.abs(F.coalesce("rank", F.lit(0.0)) - F.coalesce("old", F.lit(0.0))))).first()[0])

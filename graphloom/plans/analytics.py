@@ -161,22 +161,17 @@ def cosponsor_keys_by_congress(bills: DataFrame) -> DataFrame:
             .where(F.col("congress").isNotNull() & F.col("key_value").isNotNull()))
 
 
-def approx_distinct_cosponsors(bills: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Estimated distinct cosponsors per congress.
+def approx_distinct_cosponsors(bills: DataFrame) -> DataFrame:
+    """Distinct cosponsors of every non-null congress; 0 for one without any.
 
-    One pass builds a HyperLogLog++ sketch per congress (mergeable partial aggregates, so
-    no congress's rows meet in one task).  Congresses whose estimate is near or below
-    ``exact_below`` are recounted exactly with a two-level distinct over their facts
-    only; that set is bounded by the number of congresses.
+    Distinct ``(congress, key)`` pairs are counted, so a congress's rows are spread over tasks and
+    the figure is exact.
     """
-    facts = cosponsor_keys_by_congress(bills)
-    est = facts.groupBy("congress").agg(F.approx_count_distinct("key_value", rsd).alias("est"))
-    margin = 1.0 + 10 * rsd
-    small = [r["congress"] for r in est.where(F.col("est") < exact_below * margin).select("congress").collect()]
-    exact = (facts.where(F.col("congress").isin(small)).distinct()
-             .groupBy("congress").agg(F.count(F.lit(1)).alias("exact")))
-    return (est.join(exact, "congress", "left")
-            .select("congress", F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("est_people")))
+    people = (cosponsor_keys_by_congress(bills).distinct()
+              .groupBy("congress").agg(F.count(F.lit(1)).alias("people")))
+    congresses = bills.select("congress").where(F.col("congress").isNotNull()).distinct()
+    return (congresses.join(people, "congress", "left")
+            .select("congress", F.coalesce("people", F.lit(0)).cast("double").alias("est_people")))
 
 
 def approx_subject_heavy_hitters(bills: DataFrame, min_share: float = 0.01, report_share: float = 0.0075) -> DataFrame:

@@ -76,24 +76,26 @@ class TopTermModel:
 def cosponsorship_by_congress(bills: DataFrame) -> DataFrame:
     """Distinct ``(congress, cosponsor, sponsor, bill_id)`` facts, self-pairs dropped."""
     sponsors = (bills.select("bill_id", "congress", concat_key("sponsor.name", "sponsor.state").alias("sponsor"))
-                .where(F.col("sponsor").isNotNull() & F.col("congress").isNotNull()))
+                .where(F.col("sponsor").isNotNull() & F.col("congress").isNotNull()).distinct())
     cos = flatten_records(bills).select("bill_id", F.col("key_value").alias("cosponsor")).where(
-        F.col("cosponsor").isNotNull())
+        F.col("cosponsor").isNotNull()).distinct()
     return (cos.join(sponsors, "bill_id").where(F.col("cosponsor") != F.col("sponsor"))
             .select("congress", "cosponsor", "sponsor", "bill_id").distinct())
 
 
-def predict_cosponsors(bills: DataFrame, k: int = 10) -> DataFrame:
+def predict_cosponsors(bills: DataFrame) -> DataFrame:
     """Rank likely cosponsors of each sponsor's bills in the latest congress.
 
     Training facts are the congresses before the latest one.  A candidate (cosponsor,
     sponsor) scores its past shared bills plus half its reciprocal support (the sponsor
     cosponsoring the candidate), decayed by how long ago; only pairs with history are
-    candidates, so no all-pairs table is formed.  Returns the top ``k`` per sponsor with
-    ``realized``: whether the pair occurred in the held-out latest congress.
+    candidates, so no all-pairs table is formed.  Returns every scored pair with its rank for the
+    sponsor and ``realized``: whether the pair occurred in the held-out latest congress.  A congress
+    that is not a number counts as the one before the earliest.
     """
     facts = cosponsorship_by_congress(bills).withColumn("c_num", F.col("congress").try_cast("int"))
-    latest = facts.agg(F.max("c_num")).first()[0]
+    earliest, latest = (x or 0 for x in facts.agg(F.min("c_num"), F.max("c_num")).first())
+    facts = facts.withColumn("c_num", F.coalesce("c_num", F.lit(earliest - 1)))
     past = facts.where(F.col("c_num") < F.lit(latest))
     future = (facts.where(F.col("c_num") == F.lit(latest)).select("cosponsor", "sponsor").distinct()
               .withColumn("realized", F.lit(True)))
@@ -105,8 +107,8 @@ def predict_cosponsors(bills: DataFrame, k: int = 10) -> DataFrame:
               .select("sponsor", "cosponsor",
                       (F.coalesce("d", F.lit(0.0)) + 0.5 * F.coalesce("r", F.lit(0.0))).alias("score")))
     w = Window.partitionBy("sponsor").orderBy(F.col("score").desc(), F.col("cosponsor").asc())
-    top = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return (top.join(future, ["cosponsor", "sponsor"], "left")
+    ranked = scored.withColumn("rank", F.row_number().over(w))
+    return (ranked.join(future, ["cosponsor", "sponsor"], "left")
             .select(F.col("sponsor").alias("sponsor_key"), F.col("cosponsor").alias("cosponsor_key"),
                     "score", F.col("rank").cast("int"),
                     F.coalesce("realized", F.lit(False)).alias("realized")))

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from graphloom.functions.keys import empty_to_null
 
 # A decimal integer: optional minus sign, then digits only.
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"\A-?[0-9]+\z"
 
 TSV_CSV_OPTIONS = {
     "sep": "\t",

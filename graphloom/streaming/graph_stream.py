@@ -43,10 +43,10 @@ def read_line_stream(spark: SparkSession, folder: str, files_per_trigger: int =
 
 
 def _read_before(spark: SparkSession, path: str, batch_id: int, inclusive: bool = False) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except Exception:  # the table does not exist before its first batch
-        return None
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return None  # before its first batch; any failed read is an error, or known keys would get new ids
+    df = spark.read.parquet(path)
     cond = F.col("batch_id") <= batch_id if inclusive else F.col("batch_id") < batch_id
     return df.where(cond)
 

@@ -8,16 +8,13 @@ from graphloom.jobs import analytics, analytics_sql, graph_sql
 from tests.conftest import duckdb_over
 
 
-def test_distinct_cosponsors_within_error(spark, data_root):
+def test_distinct_cosponsors_exact(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     exact = dict(duckdb_over(folder).execute(analytics_sql.APPROX_DISTINCT_COSPONSORS_SQL).fetchall())
     got = {r["congress"]: r["est_people"] for r in analytics.approx_distinct_cosponsors(spark, folder).collect()}
     assert set(got) == set(exact)
     for congress, true in exact.items():
-        if true < 1000:
-            assert got[congress] == true
-        else:
-            assert abs(got[congress] - true) <= 0.05 * true
+        assert got[congress] == true
 
 
 def test_heavy_hitters_bounds(spark, data_root):

@@ -26,5 +26,7 @@ def test_main_subject_accuracy_on_held_out_bills(spark, data_root):
 def test_link_prediction_shape(spark, data_root):
     out = learning.cosponsor_link_prediction(spark, os.path.join(data_root, "sf0.01"))
     assert out.columns == ["sponsor_key", "cosponsor_key", "score", "rank", "realized"]
-    assert out.agg(F.max("rank")).first()[0] <= 10
+    ranks = out.groupBy("sponsor_key").agg(F.max("rank").alias("last"), F.countDistinct("rank").alias("n"), F.count("*").alias("rows"))
+    assert ranks.where("last != n or last != rows").count() == 0
+    assert ranks.agg(F.max("last")).first()[0] > 10
     assert out.where(F.col("sponsor_key") == F.col("cosponsor_key")).count() == 0
