@@ -16,6 +16,7 @@ import random
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphloom.llm.quality import computed_once
 from graphloom.llm.storage import Workspace
 from graphloom.plans.algorithms import connected_components
 
@@ -65,8 +66,14 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, size: int =
     wanted = ws.stage(pairs.select("print").union(pairs.select("centre")).distinct(), "wanted")
     places = ws.stage(firsts.join(wanted, "print").select("print", "first.*"), "places")
     texts = ws.stage(lines.join(places, ["doc", "twin", "no", "print"], "left_semi").dropDuplicates(["print"])
-                     .select("print", F.array_distinct(F.transform(_shingles("line", size), lambda x: F.xxhash64(x))).alias("set")), "sets")
-    both = (pairs.join(texts, "print").join(texts.select(F.col("print").alias("centre"), F.col("set").alias("other")), "centre")
+                     .select("print", "line"), "texts")
+
+    def shingle_set(line: str) -> Column:
+        return computed_once(F.array_distinct(F.transform(_shingles(line, size), lambda x: F.xxhash64(x))))
+
+    # Lines travel as text, an eighth of the size of their shingle sets.
+    both = (pairs.join(texts, "print").join(texts.select(F.col("print").alias("centre"), F.col("line").alias("other")), "centre")
+            .select("print", "centre", shingle_set("line").alias("set"), shingle_set("other").alias("other"))
             .withColumn("common", F.size(F.array_intersect("set", "other"))))
     links = ws.stage(both.where(F.col("common") >= similarity * (F.size("set") + F.size("other") - F.col("common")))
                      .select("print", "centre"), "links")

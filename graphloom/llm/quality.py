@@ -26,7 +26,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.trim(F.translate(line, "\t\r\x0b\x0c", ""))) > 0)
-    docs = (docs.withColumn("words", _apart(F.array_remove(F.split(text, SPACE), "")))
+    docs = (docs.withColumn("words", computed_once(F.array_remove(F.split(text, SPACE), "")))
             .withColumn("n_words", F.size("words").cast("bigint"))
             .withColumn("word_chars", F.length(F.array_join("words", "")).cast("bigint"))
             .withColumn("n_symbols", (F.length(text) - F.length(F.regexp_replace(text, r"[#*$%&|<>]+", ""))).cast("bigint"))
@@ -36,7 +36,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
     # A window is one number: its hash, with its place in the low bits.  Sorted, equal windows
     # are neighbours; those that agree in the hash's bits are then compared word by word.
     size = F.pow(F.lit(2), F.length(F.bin("n_words"))).cast("bigint")
-    docs = docs.withColumn("size", size).withColumn("windows", _apart(F.sort_array(F.transform(
+    docs = docs.withColumn("size", size).withColumn("windows", computed_once(F.sort_array(F.transform(
         F.slice("words", F.lit(1), F.greatest(F.col("n_words") - 2, F.lit(0)).cast("int")),
         lambda word, i: F.xxhash64(word, F.get("words", i + 1), F.get("words", i + 2))
         .bitwiseAND(-F.col("size")).bitwiseOR(i.cast("bigint"))))))
@@ -44,7 +44,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
     def near(x: Column, y: Column) -> Column:
         return x.bitwiseXOR(y).between(F.lit(0), F.col("size") - 1)
 
-    docs = docs.withColumn("alike", _apart(F.filter("windows", lambda x, i: near(x, F.get("windows", i + 1))
+    docs = docs.withColumn("alike", computed_once(F.filter("windows", lambda x, i: near(x, F.get("windows", i + 1))
                                                     | near(x, F.get("windows", i - 1))))).drop("windows")
 
     def same(x: Column, y: Column) -> Column:
@@ -52,14 +52,14 @@ def text_counts(docs: DataFrame) -> DataFrame:
             return F.get("words", window.bitwiseAND(F.col("size") - 1).cast("int") + k)
         return near(x, y) & (word(x, 0) == word(y, 0)) & (word(x, 1) == word(y, 1)) & (word(x, 2) == word(y, 2))
 
-    docs = docs.withColumn("places", _apart(F.transform(
+    docs = docs.withColumn("places", computed_once(F.transform(
         F.filter("alike", lambda x, i: same(x, F.get("alike", i + 1)) | same(x, F.get("alike", i - 1))),
         lambda x: x.bitwiseAND(F.col("size") - 1)))).drop("alike", "size")
     covered = F.array_distinct(F.concat("places", F.transform("places", lambda p: p + 1), F.transform("places", lambda p: p + 2)))
-    return docs.withColumn("n_repeat_words", _apart(F.size(covered).cast("bigint"))).drop("places")
+    return docs.withColumn("n_repeat_words", computed_once(F.size(covered).cast("bigint"))).drop("places")
 
 
-def _apart(value: Column) -> Column:
+def computed_once(value: Column) -> Column:
     """The same value, computed once per row.
 
     Spark copies a deterministic expression to where it is used, filters and the lambdas of the
@@ -126,4 +126,4 @@ def judge_quality(docs: DataFrame, rules: dict[str, Column] | None = None, sampl
     kept = F.when(F.col("base_failed"), F.lit(False))
     for name in order:
         kept = kept.when(rules[name], F.lit(False))
-    return counted.withColumn("kept", _apart(kept.otherwise(F.lit(True)))).drop("words")
+    return counted.withColumn("kept", computed_once(kept.otherwise(F.lit(True)))).drop("words")
