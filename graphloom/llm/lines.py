@@ -1,9 +1,9 @@
 """Removing lines that repeat, or nearly repeat, an earlier line of the corpus.
 
-Lines are compared by their character shingles.  A signature of minimum hashes is taken over the
-shingles that follow a given letter (all of them in lines with few), which keeps the order of
-similarities at a fraction of the work.  Lines that agree in a band of their signatures are
-candidates for the first line of that band's bucket; whole shingle sets decide.  Confirmed links
+Lines are compared by their character shingles.  A line's signature is the few smallest hashes of
+the shingles that follow a given letter (of all shingles in lines with few of those), which keeps
+the order of similarities at a fraction of the work.  Each pair of them is a band; lines that agree
+in one are compared with the first line of that band's bucket, and whole shingle sets decide.  Confirmed links
 are joined into components, and of each component the earliest line stays.
 
 Everything is column expressions, joins and aggregates.
@@ -11,8 +11,6 @@ Everything is column expressions, joins and aggregates.
 
 from __future__ import annotations
 
-import random
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,16 +25,24 @@ def _shingles(line: str, size: int, after: str = "") -> Column:
     return F.regexp_extract_all(line, F.lit(pattern), F.lit(1))
 
 
-def _bands(line: str, size: int, bands: int, rows: int, letter: str) -> Column:
-    """One number per band: lines with the same number are alike with high probability."""
-    draw = random.Random(17)
-    least = [F.array_min(F.transform("hashes", lambda x, c=draw.getrandbits(63): x.bitwiseXOR(F.lit(c))))
-             for _ in range(bands * rows)]
-    return F.array(*[F.xxhash64(F.lit(b), *least[b * rows:(b + 1) * rows]) for b in range(bands)])
+def _smallest(shingles: Column, least: int) -> Column:
+    """The ``least`` smallest hashes of a shingle set."""
+    return F.slice(F.sort_array(F.array_distinct(F.transform(shingles, lambda x: F.xxhash64(x)))), 1, least)
+
+
+def _bands(smallest: str) -> Column:
+    """Pairs of a signature's hashes, as one number each; a lone hash is its own.
+
+    Of the smallest hashes of two sets together, each is in both with the probability of the
+    sets' similarity; two sets get the same number as soon as two of them are.
+    """
+    pairs = F.flatten(F.transform(smallest, lambda x, i: F.transform(
+        F.slice(smallest, i + 2, F.size(smallest)), lambda y: F.xxhash64(x, y))))
+    return F.when(F.size(smallest) == 1, F.col(smallest)).otherwise(pairs)
 
 
-def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, size: int = 9, bands: int = 8, rows: int = 3,
-                          letter: str = "d") -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, size: int = 9, least: int = 5,
+                          letter: str = "a") -> DataFrame:
     """Keep one line of each group of lines whose shingle sets are ``similarity`` alike.
 
     Returns ``docs`` with the remaining lines as ``text``, and ``n_lines`` and ``n_removed_lines``
@@ -49,12 +55,13 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, size: int =
     place = [F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1)).alias("doc"), F.hash("text").alias("twin")]
     lines = (docs.where("text is not null").select(*place, F.posexplode(F.split("text", "\n")).alias("no", "line"))
              .where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("print", F.xxhash64("line")))
-    some = _shingles("line", size - 1, letter)
-    signed = (lines.withColumn("some", some)
-              .withColumn("some", F.when(F.size("some") >= 4, F.col("some")).otherwise(_shingles("line", size)))
-              .withColumn("hashes", F.transform("some", lambda x: F.xxhash64(x)))
-              .select("doc", "twin", "no", "print",
-                      F.when(F.size("hashes") > 0, _bands("line", size, bands, rows, letter)).alias("bands")))
+    # Lines with few shingles after the letter use all of theirs; those between the two bounds do
+    # both, so that a line on either side can meet them.
+    none = F.array().cast("array<bigint>")
+    signed = (lines.withColumn("some", computed_once(_shingles("line", size - 1, letter)))
+              .withColumn("few", computed_once(F.when(F.size("some") >= 6, _smallest(F.col("some"), least)).otherwise(none)))
+              .withColumn("all", computed_once(F.when(F.size("some") < 12, _smallest(_shingles("line", size), least)).otherwise(none)))
+              .select("doc", "twin", "no", "print", F.array_distinct(F.concat(_bands("few"), _bands("all"))).alias("bands")))
     signed = ws.stage(signed, "signed")
     firsts = ws.stage(signed.groupBy("print").agg(F.min(F.struct("doc", "twin", "no")).alias("first"), F.first("bands").alias("bands")),
                       "distinct-lines")
