@@ -25,7 +25,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
     inside a three-word window that the text holds twice or more, the first included).
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.trim(F.translate(line, "\t\r\x0b\x0c", ""))) > 0)
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     docs = (docs.withColumn("words", computed_once(F.array_remove(F.split(text, SPACE), "")))
             .withColumn("n_words", F.size("words").cast("bigint"))
             .withColumn("word_chars", F.length(F.array_join("words", "")).cast("bigint"))
@@ -93,13 +93,15 @@ def default_rules() -> dict[str, Column]:
     }
 
 
-def order_rules(counted: DataFrame, rules: dict[str, Column], sample_rows: int = 2000) -> list[str]:
-    """Rule names by rejections per second on a sample of at most ``sample_rows`` rows.
+def order_rules(docs: DataFrame, rules: dict[str, Column], sample_rows: int = 2000) -> list[str]:
+    """Rule names by rejections per second on a sample of at most ``sample_rows`` documents.
 
     The rows come from the start of the table's partitions; an order fitted to an unlike
     sample costs time and nothing else.
     """
-    rows = counted.limit(sample_rows).persist()
+    # The limit comes before the counts, which are then computed for the sample alone and by all cores.
+    some = docs.limit(sample_rows).repartition(docs.sparkSession.sparkContext.defaultParallelism)
+    rows = text_counts(some).withColumn("base_failed", base_failed()).persist()
     try:
         sample = rows.where("not base_failed")
         seconds = {"": 0.0}
@@ -122,7 +124,7 @@ def judge_quality(docs: DataFrame, rules: dict[str, Column] | None = None, sampl
     """
     rules = default_rules() if rules is None else rules
     counted = text_counts(docs).withColumn("base_failed", base_failed())
-    order = order_rules(counted, rules, sample_rows)
+    order = order_rules(docs, rules, sample_rows)
     kept = F.when(F.col("base_failed"), F.lit(False))
     for name in order:
         kept = kept.when(rules[name], F.lit(False))

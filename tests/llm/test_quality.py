@@ -5,7 +5,7 @@ from __future__ import annotations
 import collections
 import re
 
-from graphloom.llm.quality import base_failed, default_rules, judge_quality, order_rules, text_counts
+from graphloom.llm.quality import default_rules, judge_quality, order_rules
 
 SCHEMA = "doc_id bigint, text string, words int, kept string"
 
@@ -58,4 +58,4 @@ def test_verdicts(spark):
 def test_order_and_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert judge_quality(empty).collect() == []
-    assert set(order_rules(text_counts(empty).withColumn("base_failed", base_failed()), default_rules())) == set(default_rules())
+    assert set(order_rules(empty, default_rules())) == set(default_rules())
