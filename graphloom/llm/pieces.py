@@ -1,23 +1,28 @@
-"""Encoding texts into a SentencePiece vocabulary by the best-scoring segmentation.
+"""Encoding texts into a SentencePiece vocabulary, with the ids that the vocabulary's kind asks for.
 
-A segmentation's score is the sum of its pieces' scores; the best one is a longest path, a
-product of matrices in which addition is ``max`` and multiplication is ``+``.  That product is
-associative, so a giant document is cut into chunks that are handled in parallel:
+A vocabulary made by merging (BPE) scores each piece by its merge rank.  Texts start as characters,
+and the neighbours that make the best-ranked piece are joined, the leftmost first, until none can be.
+Characters that no piece holds side by side are never joined, so a giant document is cut there and
+its chunks are encoded in parallel.
+
+In a unigram vocabulary a segmentation's score is the sum of its pieces' scores; the best one is a
+longest path, a product of matrices in which addition is ``max`` and multiplication is ``+``.  That product is
+associative, so a giant document is cut anywhere and its chunks are handled in parallel:
 
 1.  each chunk yields its transfer matrix between border states, a state being how many
     characters the piece over the border reaches into the next chunk;
 2.  a scan over a document's small matrices picks the state at each border;
 3.  each chunk traces its own best path between its two states.
 
-No piece of the vocabulary goes from a letter into a space, so paths meet before each word; words
-are solved once and remembered.  The scores of a vocabulary made by merging are merge ranks, so the
-ids can differ from those of the merging order itself; decoding gives back the text either way.
+Where no piece of a vocabulary goes from a letter into a space, words are independent; they are
+solved once and remembered.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,13 +35,14 @@ from graphloom.llm.storage import Workspace
 SPACE = "▁"
 _WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 NEVER = -np.inf
+_NONE = (NEVER, None)
 
 
 class Pieces:
     """A vocabulary of pieces with scores, and bytes for characters that it lacks."""
 
     def __init__(self, model_file: str, remembered: int = 600_000):
-        from sentencepiece import SentencePieceProcessor
+        from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
         model = SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
@@ -48,6 +54,9 @@ class Pieces:
         self.reach = max(map(len, self.score))
         self.missing = min(s for s, _ in self.score.values()) - 10
         self.meets = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.score)
+        trainer = sentencepiece_model_pb2.ModelProto.FromString(model.serialized_model_proto()).trainer_spec
+        self.merging = trainer.model_type == trainer.BPE
+        self.joined = {p[i:i + 2] for p in self.score for i in range(len(p) - 1)}
         self.known: dict[str, tuple[float, bytes]] = {}
         self.remembered = remembered
 
@@ -80,10 +89,74 @@ class Pieces:
             out.append(ids)
         return best[end], np.array([x for ids in reversed(out) for x in ids], "<i4").tobytes()
 
+    def merge(self, text: str) -> tuple[float, bytes]:
+        """The pieces left when neighbours are joined in the order of their ranks: their score and ids."""
+        if len(text) <= 32:
+            return self._total(self._merge_short(list(text)))
+        parts, ends = list(text), list(range(1, len(text) + 1))
+        before = list(range(-1, len(text) - 1))
+        waiting: list[tuple[float, int, str, int]] = []
+
+        def offer(left: int) -> None:
+            right = ends[left]
+            if right < len(text):
+                found = self.score.get(parts[left] + parts[right])
+                if found:
+                    heapq.heappush(waiting, (-found[0], left, parts[left] + parts[right], ends[right]))
+
+        for i in range(len(text) - 1):
+            offer(i)
+        while waiting:
+            _, left, piece, end = heapq.heappop(waiting)
+            right = ends[left]
+            # Either neighbour may have been joined to another since.
+            if not parts[left] or right >= len(text) or ends[right] != end or parts[left] + parts[right] != piece:
+                continue
+            parts[left], parts[right], ends[left] = piece, "", end
+            if end < len(text):
+                before[end] = left
+                offer(left)
+            if before[left] >= 0:
+                offer(before[left])
+        return self._total(filter(None, parts))
+
+    def _merge_short(self, parts: list[str]) -> list[str]:
+        """The same for a few characters, where looking at all neighbours again is faster than a queue."""
+        ranks = [self.score.get(a + b, _NONE)[0] for a, b in zip(parts, parts[1:])]
+        while ranks and (best := max(ranks)) > NEVER:
+            i = ranks.index(best)
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = self.score.get(parts[i - 1] + parts[i], _NONE)[0]
+            if i < len(ranks):
+                ranks[i] = self.score.get(parts[i] + parts[i + 1], _NONE)[0]
+        return parts
+
+    def _total(self, parts: Iterable[str]) -> tuple[float, bytes]:
+        """The score and ids of pieces and of characters that the vocabulary lacks."""
+        total, ids = 0.0, []
+        for piece in parts:
+            score, own = self.score.get(piece, (self.missing, None))
+            total += score
+            ids += [self.byte[b] for b in piece.encode()] if own is None else [own]
+        return total, np.array(ids, "<i4").tobytes()
+
+    def cuts(self, text: str, size: int) -> list[int]:
+        """Where chunks of an escaped text start: every ``size`` characters, or at the next place that no merge crosses."""
+        starts = [0]
+        while (at := starts[-1] + size) < len(text):
+            while at < len(text) and text[at - 1:at + 1] in self.joined:
+                at += 1
+            if at == len(text):
+                break
+            starts.append(at)
+        return starts
+
     def word(self, text: str) -> tuple[float, bytes]:
         found = self.known.get(text)
         if found is None:
-            found = self.path(text, 0, len(text))
+            found = self.merge(text) if self.merging else self.path(text, 0, len(text))
             if len(self.known) < self.remembered:
                 self.known[text] = found
         return found
@@ -163,12 +236,13 @@ def encode_documents(docs: DataFrame, model_file: str, chunk: int = 1 << 16) ->
                                              names=["doc_id", "ids"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reach = Pieces(model_file).reach
+        pieces = Pieces(model_file)
+        reach = 1 if pieces.merging else pieces.reach
         for batch in batches:
             for row in batch.to_pylist():
                 text = escape(row["text"])
-                # The last chunk is never shorter than a piece.
-                starts = range(0, max(1, len(text) - reach), chunk)
+                # On a path, the last chunk is never shorter than a piece.
+                starts = pieces.cuts(text, chunk) if pieces.merging else range(0, max(1, len(text) - reach), chunk)
                 ends = [*starts[1:], len(text)]
                 yield pa.RecordBatch.from_pylist([{"doc_id": row["doc_id"], "row": row["row"], "part": i, "text": text[s:e],
                                                    "ahead": text[e:e + reach - 1]} for i, (s, e) in enumerate(zip(starts, ends))],
@@ -199,11 +273,14 @@ def encode_documents(docs: DataFrame, model_file: str, chunk: int = 1 << 16) ->
     parts = ws.stage(texts.where(long).withColumn("row", F.monotonically_increasing_id())
                      .mapInArrow(cut, "doc_id bigint, row bigint, part int, text string, ahead string"), "chunks")
     spread = parts.repartition("row", "part")
-    matrices = ws.stage(spread.mapInArrow(measure, "row bigint, part int, matrix binary"), "matrices")
-    # A document's matrices take less room than the document, which is itself one row.
-    states = ws.stage(matrices.groupBy("row").applyInPandas(choose, "row bigint, part int, entry int, exit int"), "states")
-    traced = ws.stage(parts.join(states, ["row", "part"])
-                      .mapInArrow(trace, "doc_id bigint, row bigint, part int, ids array<int>"), "traced")
+    if Pieces(model_file).merging:
+        placed = spread.withColumns({"entry": F.lit(0), "exit": F.lit(0)})
+    else:
+        matrices = ws.stage(spread.mapInArrow(measure, "row bigint, part int, matrix binary"), "matrices")
+        # A document's matrices take less room than the document, which is itself one row.
+        states = ws.stage(matrices.groupBy("row").applyInPandas(choose, "row bigint, part int, entry int, exit int"), "states")
+        placed = parts.join(states, ["row", "part"])
+    traced = ws.stage(placed.mapInArrow(trace, "doc_id bigint, row bigint, part int, ids array<int>"), "traced")
     joined = traced.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.flatten(F.transform(
         F.array_sort(F.collect_list(F.struct("part", "ids"))), lambda x: x["ids"])).alias("ids"))
     return texts.where(~long).mapInArrow(whole, "doc_id bigint, ids array<int>").unionByName(joined.select("doc_id", "ids"))
