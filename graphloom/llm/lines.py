@@ -3,8 +3,11 @@
 Lines are compared by their character shingles.  A line's signature is the few smallest hashes of
 the shingles that follow a given letter (of all shingles in lines with few of those), which keeps
 the order of similarities at a fraction of the work.  Each pair of them is a band; lines that agree
-in one are compared with the first line of that band's bucket, and whole shingle sets decide.  Confirmed links
-are joined into components, and of each component the earliest line stays.
+in one are in a bucket, and whole shingle sets decide.  Each is first compared with one line of the
+bucket, which connects large groups of copies at a cost in proportion to their size.  Then the lines
+of a bucket that are still apart are compared with each other: all pairs in small buckets, and in
+large ones, made by a frequent phrase, all pairs that share one of their rarest shingles, as similar
+lines must.  Confirmed links are joined into components, and of each component the earliest line stays.
 
 Everything is column expressions, joins and aggregates.
 """
@@ -14,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphloom.llm.candidates import pairs_apart, rare_keys
 from graphloom.llm.quality import computed_once
 from graphloom.llm.storage import Workspace
 from graphloom.plans.algorithms import connected_components
@@ -42,7 +46,7 @@ def _bands(smallest: str) -> Column:
 
 
 def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, size: int = 9, least: int = 5,
-                          letter: str = "a") -> DataFrame:
+                          letter: str = "a", small_bucket: int = 16) -> DataFrame:
     """Keep one line of each group of lines whose shingle sets are ``similarity`` alike.
 
     Returns ``docs`` with the remaining lines as ``text``, and ``n_lines`` and ``n_removed_lines``
@@ -68,7 +72,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, size: int =
 
     entries = firsts.select("print", F.explode("bands").alias("band"))
     buckets = ws.stage(entries.groupBy("band").agg(F.min("print").alias("centre"), F.count(F.lit(1)).alias("n"))
-                       .where("n > 1").drop("n"), "buckets")
+                       .where("n > 1"), "buckets")
     pairs = ws.stage(entries.join(buckets, "band").where("print != centre").select("print", "centre").distinct(), "pairs")
     wanted = ws.stage(pairs.select("print").union(pairs.select("centre")).distinct(), "wanted")
     places = ws.stage(firsts.join(wanted, "print").select("print", "first.*"), "places")
@@ -78,14 +82,35 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, size: int =
     def shingle_set(line: str) -> Column:
         return computed_once(F.array_distinct(F.transform(_shingles(line, size), lambda x: F.xxhash64(x))))
 
-    # Lines travel as text, an eighth of the size of their shingle sets.
-    both = (pairs.join(texts, "print").join(texts.select(F.col("print").alias("centre"), F.col("line").alias("other")), "centre")
-            .select("print", "centre", shingle_set("line").alias("set"), shingle_set("other").alias("other"))
-            .withColumn("common", F.size(F.array_intersect("set", "other"))))
-    links = ws.stage(both.where(F.col("common") >= similarity * (F.size("set") + F.size("other") - F.col("common")))
-                     .select("print", "centre"), "links")
-    ends = links.union(links.select("centre", "centre"))
-    parts = ws.stage(connected_components(ends, "print", "centre").select("print", "component"), "components")
+    def confirmed(pairs: DataFrame, label: str) -> DataFrame:
+        # Lines travel as text, an eighth of the size of their shingle sets.
+        both = (pairs.join(texts, "print").join(texts.select(F.col("print").alias("centre"), F.col("line").alias("other")), "centre")
+                .select("print", "centre", shingle_set("line").alias("set"), shingle_set("other").alias("other"))
+                .withColumn("common", F.size(F.array_intersect("set", "other"))))
+        return ws.stage(both.where(F.col("common") >= similarity * (F.size("set") + F.size("other") - F.col("common")))
+                        .select("print", "centre"), label)
+
+    def components(links: DataFrame, label: str) -> DataFrame:
+        ends = links.union(links.select("centre", "centre"))
+        return ws.stage(connected_components(ends, "print", "centre").select("print", "component"), label)
+
+    links = confirmed(pairs, "first-links")
+    parts = components(links, "first-components").withColumnRenamed("print", "node")
+
+    # Buckets of two are settled; of the others, those with lines in several components are not.
+    placed = ws.stage(entries.join(buckets.where("n > 2"), "band").select(F.col("band").alias("key"), F.col("print").alias("node"), "n")
+                      .join(parts, "node", "left"), "bucket-lines")
+    part = F.coalesce("component", "node")
+    mixed = ws.stage(placed.groupBy("key").agg(F.min(part).alias("low"), F.max(part).alias("high"))
+                     .where("low != high").select("key"), "mixed-buckets")
+    left = ws.stage(placed.join(mixed, "key").select("key", "node", "n"), "unsettled")
+    crowd = left.where(F.col("n") > small_bucket).select(F.col("node").alias("print")).distinct()
+    sets = texts.join(crowd, "print").select(F.col("print").alias("node"), shingle_set("line").alias("members"))
+    keys = left.where(F.col("n") <= small_bucket).select("key", "node").unionByName(rare_keys(ws, sets, similarity))
+    more = pairs_apart(keys, parts).select(F.col("a").alias("print"), F.col("b").alias("centre"))
+    known = pairs.select(F.greatest("print", "centre").alias("centre"), F.least("print", "centre").alias("print"))
+    more = ws.stage(more.join(known, ["print", "centre"], "left_anti"), "more-pairs")
+    parts = components(links.unionByName(confirmed(more, "more-links")), "components")
 
     # Every line with the first place of its component.
     grouped = ws.stage(firsts.select("print", "first").join(parts, "print", "left")

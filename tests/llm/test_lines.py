@@ -44,6 +44,20 @@ def test_against_all_pairs(spark):
     assert all(r.n_lines == before[r.doc_id] and 0 <= r.n_removed_lines <= r.n_lines for r in got)
 
 
+def test_variants_of_one_template(spark):
+    rng = np.random.default_rng(3)
+    make = lambda n: " ".join("".join(rng.choice(list("abdeilnorst"), rng.integers(2, 9))) for _ in range(n))
+    # One long phrase in all lines; the rest of a line is shared, but for a little, with one other line only.
+    phrase, rows = make(45), []
+    for _ in range(150):
+        rest = make(20)
+        rows += [phrase + " " + rest, phrase + " " + rest[:-4] + make(1)]
+    rows = [(int(i), line, "x", 0) for i, line in zip(rng.permutation(len(rows)), rows)]
+    want = expected(rows)
+    assert 100 < sum(text == "" for _, text in want) < 200
+    assert {(r.doc_id, r.text) for r in remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()} == want
+
+
 def test_odd_rows(spark):
     rows = [(None, "one line here", "", 0), (3, "one line here", "", 0), (3, "one line here", "", 0)]
     got = remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
