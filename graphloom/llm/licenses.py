@@ -2,11 +2,14 @@
 
 Texts are reduced to what licences are compared by: letters and digits in lower case, one
 spelling of words that vary, no copyright lines.  The digest of the whole reduced text, and of
-each of its lines, is then joined to the digests of known licence texts.
+each of its lines, is then joined to the digests of known licence texts: the full texts in the
+folder ``known_licenses``, with and without their appendix, the usual notices and SPDX lines.
 """
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,6 +57,65 @@ KNOWN_TEXTS = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
 ]
 
+# Names that notices use, by licence identifier.
+NAMES = {
+    "MIT": ["MIT License"], "ISC": ["ISC License"], "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License", "Modified BSD License"],
+    "MPL-1.1": ["Mozilla Public License, version 1.1", "Mozilla Public License 1.1", "MPL 1.1"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
+    **{f"CC-{kind}-4.0": [f"CC {kind} 4.0"] for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")},
+    **{f"{short}-{v}": [f"GNU {name}, version {n}", f"GNU {name} version {n}.0", f"GNU {name} v{n}", f"{short} version {n}", f"{short}v{n}"]
+       for short, name, versions in (("GPL", "General Public License", ("1.0", "2.0", "3.0")),
+                                     ("AGPL", "Affero General Public License", ("3.0",)),
+                                     ("LGPL", "Lesser General Public License", ("2.1", "3.0")),
+                                     ("LGPL", "Library General Public License", ("2.0",)))
+       for v in versions for n in [v.removesuffix(".0")]},
+}
+
+APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
+"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
+language governing permissions and limitations under the License."""
+
+MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+not distributed with this file, You can obtain one at http{s}://mozilla.org/MPL/2.0/."""
+
+GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+General Public License as published by the Free Software Foundation{either} version {n} of the License{later}.
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details."""
+
+
+def known_texts() -> list[tuple[str, str]]:
+    """Licence identifiers with every full text, header, notice and SPDX line that grants them."""
+    known = list(KNOWN_TEXTS)
+    for file in sorted(files("graphloom.llm").joinpath("known_licenses").iterdir(), key=lambda f: f.name):
+        name, text, end = file.name.removesuffix(".txt"), file.read_text("utf-8"), "END OF TERMS AND CONDITIONS"
+        forms = [text]
+        if end in text:
+            forms += [text.split(end)[0], text.split(end)[0] + end]
+        if name.startswith("BSD"):
+            # Conditions come with numbers or bullets, and the text with or without a title.
+            forms.append("\n".join(line.lstrip("123. ") for line in text.split("\n")))
+            forms += [head + form for form in list(forms) for head in
+                      ("All rights reserved.\n", *(f"{title}\n{rest}" for title in NAMES[name] for rest in ("", "All rights reserved.\n")))]
+        known += [(name, form) for form in forms]
+    for name, titles in NAMES.items():
+        known += [(name, f"{verb} {title}{end}") for title in titles for end in ("", " only", " or later")[:3 if "GPL" in name else 1]
+                  for verb in ("Licensed under", "Licensed under the", "Released under the", "Distributed under the",
+                               "This work is licensed under the", "This program is licensed under the")]
+    for name in sorted({name for name, _ in known}):
+        known += [(name, f"SPDX-License-Identifier: {name}{end}") for end in ("", "-only", "-or-later")[:3 if "GPL" in name else 1]]
+    known += [("Apache-2.0", APACHE_HEADER), *(("MPL-2.0", MPL_HEADER.format(s=s)) for s in ("", "s"))]
+    ends = ("", "\nYou should have received a copy of the GNU General Public License along with this program. "
+                "If not, see <https://www.gnu.org/licenses/>.")
+    known += [(f"GPL-{n}.0", GNU_HEADER.format(either=either, n=n, later=later) + end) for n in (2, 3) for end in ends
+              for either, later in ((", either", ", or (at your option) any later version"), (",", ""))]
+    return known
+
 
 def canonical_lines(text: Column) -> Column:
     """The non-empty lines of a text in canonical form; copyright lines are left out."""
@@ -77,7 +139,7 @@ def find_licenses(docs: DataFrame, known: list[tuple[str, str]] | None = None) -
     line repeats; a null or empty text matches nothing; repeated rows each match; other columns are
     ignored.  ``known`` is the list of licences, so the side sent to all tasks has a fixed size.
     """
-    known = KNOWN_TEXTS if known is None else known
+    known = known_texts() if known is None else known
     spark = docs.sparkSession
 
     def units(df: DataFrame, *keep: str) -> DataFrame:

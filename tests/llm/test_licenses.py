@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from graphloom.llm.licenses import ISC, MIT, find_licenses
 
 
@@ -15,3 +17,13 @@ def test_licenses(spark):
         (0, "MIT", "text"), (1, "ISC", "text"), (2, "MIT", "line"), (3, "CC-BY-NC-4.0", "text"),
         (None, "CC-BY-NC-4.0", "text")], key=str)
     assert find_licenses(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
+
+
+def test_full_texts_and_notices(spark):
+    folder = files("graphloom.llm").joinpath("known_licenses")
+    full = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0"]
+    rows = [(name, folder.joinpath(name + ".txt").read_text("utf-8").upper()) for name in full]
+    rows += [("MIT", "SPDX-License-Identifier: MIT"), ("GPL-2.0", "Licensed under the GNU General Public License, version 2."),
+             ("GPL-3.0", "// SPDX-License-Identifier: GPL-3.0-or-later")]
+    got = find_licenses(spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id bigint, text string"))
+    assert {(r.doc_id, r.license) for r in got.where("scope = 'text'").collect()} == {(i, name) for i, (name, _) in enumerate(rows)}
