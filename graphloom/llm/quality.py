@@ -15,6 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
+# Scripts that write words without spaces between them.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
+# Ends of sentences and clauses; Thai and Lao have a space there.
+STOPS = r"[.!?;:。！？；：؟۔؛।॥։።។။།]|(?<=[\p{IsThai}\p{IsLao}])\x20"
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
@@ -76,19 +80,22 @@ def base_failed() -> Column:
 def default_rules() -> dict[str, Column]:
     """Rules on the counts and words; each is true for a text to reject.
 
-    Bounds are far from running prose in any alphabetic language.  A text is judged by the
+    Bounds are far from running prose in any script, with or without upper and lower case.  A text is judged by the
     share of its words, so a few odd lines in a clean text do not reject it.
     """
     text, n = F.col("text"), F.col("n_words")
     upper = F.length(F.regexp_replace(text, r"\P{Lu}+", ""))
     lower = F.length(F.regexp_replace(text, r"\P{Ll}+", ""))
+    letters = F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", ""))
+    spaced = F.length(F.regexp_replace(text, rf"[\x20\x09-\x0D{UNSPACED}]+", ""))
     return {
         "symbols": F.col("n_symbols") * 5 > n,
-        "word_length": (F.col("word_chars") < 2 * n) | (F.col("word_chars") > 20 * n),
+        "word_length": (F.col("word_chars") < 2 * n) | ((F.col("word_chars") > 20 * n) & (spaced > 20 * n)),
         "repeated_lines": F.col("n_dup_lines") * 2 > F.size(F.split(text, "\n")),
         "shouting": (upper > lower),
-        "few_letters": (upper + lower) * 2 < F.col("word_chars"),
-        "no_sentences": F.regexp_count(text, F.lit(r"[.!?;:。]")) * 200 < n,
+        # Letters with case are counted already, and are enough in most texts.
+        "few_letters": ((upper + lower) * 2 < F.col("word_chars")) & (letters * 2 < F.col("word_chars")),
+        "no_sentences": F.regexp_count(text, F.lit(STOPS)) * 200 < n,
         "few_distinct_words": F.size(F.array_distinct("words")) * 20 < F.least(n, F.lit(1000)),
     }
 

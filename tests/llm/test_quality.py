@@ -55,6 +55,20 @@ def test_verdicts(spark):
     assert [got[i] for i in range(len(rows))] == [False] * len(junk) + [True] * len(clean)
 
 
+def test_scripts_without_case(spark):
+    def text(letters, stop, size=5):
+        words = ["".join(letters[(i * 7 + k * (i % 5 + 1)) % len(letters)] for k in range(size)) + letters[i % len(letters)] * (i // 9 % 3)
+                 for i in range(90)]
+        return " ".join(w + stop * (i % 10 == 9) for i, w in enumerate(words))
+
+    texts = [text("ابتثجحخدذرزسشصضطظعغفقكلمنهوي", "."), text("ابتجدرسشعفقلمنهوي", "؟"), text("אבגדהוזחטיכלמנסעפצקרשת", "."),
+             text(["का", "कि", "मे", "रा", "न", "स", "ह", "ती", "लो", "प", "मा", "दी", "वि", "य", "ज", "गु", "ब"], "।"), text("กขคงจชซญดตถทนบปผพฟมยรลวสหอ", "", 30),
+             text("的一是不了人我在有他这中大来上国", "。", 30)]
+    junk = text("0123456789", ".")
+    got = judge_quality(spark.createDataFrame([(i, t, 0, "") for i, t in enumerate([*texts, junk])], SCHEMA)).collect()
+    assert {r.doc_id: r.kept for r in got} == {i: i < len(texts) for i in range(len(texts) + 1)}
+
+
 def test_order_and_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert judge_quality(empty).collect() == []
