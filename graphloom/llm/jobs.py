@@ -17,6 +17,8 @@ from graphloom.llm.pieces import decode_documents, encode_documents
 from graphloom.llm.quality import judge_quality
 from graphloom.llm.token_files import token_ids
 from graphloom.llm.toxicity import fit_classifier, score_toxicity
+from graphloom.llm.warc import read_archives, write_archives
+from graphloom.session import new_run_dir
 from graphloom.sources.tables import read_table
 
 
@@ -83,3 +85,10 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = encode_documents(read_table(spark, data_dir, "documents"), model)
     return decode_documents(encoded, model).select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                                                    F.hash("ids").alias("ids_hash"), F.crc32("text").alias("text_crc32"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as read back from the archives written of all pages."""
+    archives = new_run_dir(spark, "archives")
+    write_archives(read_table(spark, data_dir, "pages"), archives)
+    return read_archives(spark, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
