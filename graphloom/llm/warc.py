@@ -11,6 +11,7 @@ valid archives, on any storage and under Spark's commit protocol.
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
@@ -23,6 +24,7 @@ from graphloom.llm.storage import Workspace
 CRLF = "\r\n"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
+GZIP = b"\x1f\x8b"
 FLUSH_BYTES = 16 << 20
 RECORD_FIELDS = [("kind", pa.string()), ("page_id", pa.int64()), ("url", pa.string()), ("digest", pa.string()),
                  ("record", pa.string()), ("segment", pa.int64()), ("total", pa.int64()), ("content", pa.binary())]
@@ -47,7 +49,7 @@ def _field(name: str, value: Column) -> Column:
 
 
 def write_archives(pages: DataFrame, path: str, *, segment_bytes: int = 32 << 10, chunk_bytes: int = 8 << 10,
-                   least_revisit_bytes: int = 100, archive_bytes: int = 32 << 20) -> None:
+                   least_revisit_bytes: int = 100, archive_bytes: int = 32 << 20, compression: str = "gzip") -> None:
     """Write a record for each row of ``pages(page_id, url, html)`` to archives in the folder ``path``.
 
     Of pages with equal payloads of ``least_revisit_bytes`` or more, the one with the
@@ -55,7 +57,7 @@ def write_archives(pages: DataFrame, path: str, *, segment_bytes: int = 32 << 10
     are responses too, and so are pages without an id if none has one.  A null ``html`` is
     an empty payload; a null ``url`` or ``page_id`` is left out of the record.  Line breaks
     in a ``url`` are percent-encoded.  Other columns are ignored.  An archive takes about
-    ``archive_bytes``.
+    ``archive_bytes`` before ``compression`` (``gzip`` or ``none``).
     """
     spark = pages.sparkSession
     ws = Workspace(spark, "archive-index")
@@ -97,7 +99,7 @@ def write_archives(pages: DataFrame, path: str, *, segment_bytes: int = 32 << 10
         _field("Content-Type", F.when(first, "application/http;msgtype=response")),
         _field("Content-Length", F.octet_length("piece")), F.lit(CRLF), F.col("piece").cast("string"))
     (segments.select(text.alias("value")).write.mode("overwrite").option("lineSep", CRLF * 2)
-     .option("maxRecordsPerFile", max(1, archive_bytes // page_bytes)).text(path))
+     .option("compression", compression).option("maxRecordsPerFile", max(1, archive_bytes // page_bytes)).text(path))
 
 
 def decode_response(block: bytes) -> bytes:
@@ -146,7 +148,8 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for archives in batches:
         for archive in archives.column(0):
             rows, size = [], 0
-            for record in _records(archive.as_py()):
+            content = archive.as_py()
+            for record in _records(gzip.decompress(content) if content.startswith(GZIP) else content):
                 if record[0] in ("response", "revisit", "continuation"):
                     rows.append(record)
                     size += len(record[-1])
@@ -164,7 +167,7 @@ def _decode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The pages in all archives of a folder, one row for each response or revisit record.
+    """The pages in all archives of a folder, compressed or not: one row for each response or revisit record.
 
     Returns ``page_id``, ``url``, ``record_type``, ``payload``, ``payload_bytes``,
     ``payload_digest`` and ``refers_to``.  A revisit has a null ``payload``; its size and

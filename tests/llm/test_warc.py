@@ -38,7 +38,7 @@ def found(rows):
                                 r.payload_bytes, r.payload_digest, r.refers_to) for r in rows)
 
 
-@pytest.mark.parametrize("sizes", [{}, {"segment_bytes": 50, "chunk_bytes": 7, "archive_bytes": 30_000}])
+@pytest.mark.parametrize("sizes", [{}, {"segment_bytes": 50, "chunk_bytes": 7, "archive_bytes": 30_000, "compression": "none"}])
 def test_round_trip(spark, tmp_path, sizes):
     draw = random.Random(5)
     letters = ["a", "é", "\U0001f600", "\r\n", "\r\n\r\n", "0\r\n\r\n", "\n", "WARC/1.1\r\n", "\x00", " "]
