@@ -30,3 +30,13 @@ def is_created_key(key: Column | str) -> Column:
     """
     key = F.col(key) if isinstance(key, str) else key
     return F.coalesce(key != F.lit(""), F.lit(False))
+
+
+def folded_key(key: Column | str) -> Column:
+    """The key in lower case, each run of white space one space and the ends trimmed; null if nothing is left.
+
+    White space is what Unicode calls so, the no-break space included.  Accents,
+    punctuation and Unicode form are kept.
+    """
+    key = F.col(key) if isinstance(key, str) else key
+    return empty_to_null(F.trim(F.regexp_replace(F.lower(key), r"(?U)\s+", " ")))

@@ -240,15 +240,20 @@ class BillGraph:
     def cosponsors(self) -> DataFrame:
         return flatten_records(self.bills)
 
+    @cached_property
+    def merged_dictionary(self) -> DataFrame:
+        """The earlier dictionary with the current keys added, stale entries included."""
+        return extend_dictionary(self.prior_dictionary, node_keys(self.bills, self.subjects),
+                                 f"{self.stage_dir}/dictionary_merge")
+
     @cached_property
     def dictionary(self) -> DataFrame:
         path = f"{self.stage_dir}/dictionary"
-        keys = node_keys(self.bills, self.subjects)
         if self.prior_dictionary is not None:
-            merged = extend_dictionary(self.prior_dictionary, keys, f"{self.stage_dir}/dictionary_merge")
-            numbered = merged.where(F.col("origin") != "stale").select("key_value", "node_id", "node_type")
+            current = self.merged_dictionary.where(F.col("origin") != "stale")
+            numbered = current.select("key_value", "node_id", "node_type")
         else:
-            numbered = node_dictionary(keys, stage_path=f"{self.stage_dir}/dictionary_ranked")
+            numbered = node_dictionary(node_keys(self.bills, self.subjects), stage_path=f"{self.stage_dir}/dictionary_ranked")
         numbered.write.mode("overwrite").parquet(path)
         return self.bills.sparkSession.read.parquet(path)
 
