@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from graphloom.functions.versions import BILL_PROPERTY_NAMES
 from graphloom.jobs.common import bill_records
 from graphloom.plans import feed_job, identities, sync
+from graphloom.plans.change_log import bill_change_log as changes_of_versions
 from graphloom.session import new_run_dir
 from graphloom.sinks.files import stage
 from graphloom.sinks.published import PublishedTables
@@ -49,3 +50,9 @@ def bill_graph_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     sync.load_graph(store, old)
     sync.apply_changes(store, changes)
     return changes.select("kind", "change", "name", "label", "dst_name", "dst_label", "relationship", *BILL_PROPERTY_NAMES)
+
+
+def bill_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each newer version of a bill changed, over the records and the accepted lines of the feed."""
+    accepted, _ = json_lines.ingest(read_table(spark, data_dir, "bill_json_lines"))
+    return changes_of_versions(bill_records(spark, data_dir).unionByName(conform_bills(accepted)))

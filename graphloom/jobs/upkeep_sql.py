@@ -88,3 +88,24 @@ SELECT CASE WHEN relationship IS NULL THEN 'vertex' ELSE 'edge' END AS kind,
        {', '.join(f'new.{p} AS {p}' for p in _PROPERTIES.split(', '))}
 FROM both_sides WHERE was <> is_now OR old IS DISTINCT FROM new
 """
+
+_FIELDS = ("congress", "official_title", "subjects_top_term", "bill_type", "number", "introduced_at", "status", "status_at")
+_FACTS = "\nUNION ".join(
+    [f"SELECT bill_id, iv, '{f}' AS kind, {f} AS value FROM version" for f in _FIELDS]
+    + ["SELECT bill_id, iv, 'summary', summary.text FROM version",
+       "SELECT bill_id, iv, 'sponsor', sponsor.name || ' ' || sponsor.state FROM version",
+       "SELECT bill_id, iv, 'subject', s FROM version v, unnest(v.subjects) AS t(s)",
+       "SELECT bill_id, iv, 'cosponsor', c.name || ' ' || c.state FROM version v, unnest(v.cosponsors) AS t(c)"])
+
+BILL_CHANGE_LOG_SQL = f"""
+WITH {_ACCEPTED},
+version AS MATERIALIZED (SELECT *, {INSTANT_EXPR.format(c='updated_at')} AS iv FROM (
+  SELECT * FROM bill_records UNION ALL BY NAME SELECT * FROM accepted) WHERE iv IS NOT NULL),
+fact AS MATERIALIZED (SELECT * FROM ({_FACTS}) WHERE value <> ''),
+step AS (SELECT bill_id, iv, lag(iv) OVER (PARTITION BY bill_id ORDER BY iv) AS before FROM (SELECT DISTINCT bill_id, iv FROM version))
+SELECT step.bill_id, step.iv AS changed_at, kind, value, 'added' AS change FROM step JOIN fact f ON f.bill_id = step.bill_id AND f.iv = step.iv
+WHERE before IS NOT NULL AND NOT EXISTS (SELECT 1 FROM fact g WHERE g.bill_id = f.bill_id AND g.iv = before AND g.kind = f.kind AND g.value = f.value)
+UNION ALL
+SELECT step.bill_id, step.iv, kind, value, 'removed' FROM step JOIN fact f ON f.bill_id = step.bill_id AND f.iv = step.before
+WHERE NOT EXISTS (SELECT 1 FROM fact g WHERE g.bill_id = f.bill_id AND g.iv = step.iv AND g.kind = f.kind AND g.value = f.value)
+"""

@@ -21,6 +21,12 @@ from graphloom.sources.bills import BILL_SCHEMA
 # the JSON text), which no real bill line carries.
 _SENTINEL = "\u0000graphloom-end-of-line"
 _SENTINEL_JSON = '"\\u0000graphloom-end-of-line"'
+# A number is parsed as a string that starts with a NUL character and ``#``, so that its text
+# stays as written: a parsed number would turn ``1.50`` into ``1.5``.
+_NUMBER = "\u0000#"
+# Everything up to the next number outside a string, then that number, where a value may stand.
+_NEXT_NUMBER = (r'(?s)\G((?:[^"0-9\-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+                r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+(?:[,\]}]|\z))')
 # Kinds (as named by schema_of_variant) that count as JSON numbers.
 _NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
@@ -61,7 +67,14 @@ def _is_scalar_text(kind: Column) -> Column:
 
 def _text(value: Column) -> Column:
     """A string as is; a number or boolean as its JSON text; anything else null."""
-    return F.when(_is_scalar_text(_kind(value)), F.try_variant_get(value, "$", "string"))
+    text = F.try_variant_get(value, "$", "string")
+    return F.when(_is_scalar_text(_kind(value)), F.when(text.startswith(_NUMBER), F.substring(text, len(_NUMBER) + 1, 2**31 - 1))
+                  .otherwise(text))
+
+
+def _is_string(value: Column) -> Column:
+    """True for a JSON string, as against a number kept as text."""
+    return (_kind(value) == "STRING") & ~F.try_variant_get(value, "$", "string").startswith(_NUMBER)
 
 
 def _struct_of(value: Column, fields: list[str]) -> Column:
@@ -79,11 +92,15 @@ def _parsed_object() -> Column:
     return F.col("one_value") & F.col("clean").startswith("{")
 
 
-def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``clean`` (cleaned text), ``one_value`` and ``v`` (the parsed value or null)."""
+def parse_lines(lines: DataFrame, line_col: str = "line", numbers_as_text: bool = True) -> DataFrame:
+    """Add ``clean`` (cleaned text), ``one_value`` and ``v`` (the parsed value or null).
+
+    With ``numbers_as_text``, numbers in ``v`` are marked strings that only this module reads.
+    """
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     cleaned = lines.withColumn("clean", clean_line(F.col(line_col)))
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("clean"), F.lit("\n," + _SENTINEL_JSON + "]")))
+    text = F.regexp_replace("clean", _NEXT_NUMBER, r'$1"\\u0000#$2"') if numbers_as_text else F.col("clean")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n," + _SENTINEL_JSON + "]")))
     parsed = cleaned.withColumn("_w", wrapped)
     one = (F.col("_w").isNotNull()
            & (F.array_size(_as_list(F.col("_w"))) == 2)
@@ -111,9 +128,9 @@ def verdict(v: Column, clean: Column, one_value: Column) -> Column:
         items = _as_list(m)
         return k.isNull() | (k == "VOID") | (items.isNotNull() & F.forall(items, element_ok))
 
-    shape_ok = shape_ok & list_ok("subjects", lambda e: _kind(e).isin("STRING", "VOID") | e.isNull())
+    shape_ok = shape_ok & list_ok("subjects", lambda e: e.isNull() | (_kind(e) == "VOID") | _is_string(e))
     shape_ok = shape_ok & list_ok("cosponsors", lambda e: e.isNull() | (_kind(e) == "VOID") | _is_object(e))
-    bill_text = F.when(_kind(bill_id) == "STRING", F.try_variant_get(bill_id, "$", "string"))
+    bill_text = F.when(_is_string(bill_id), F.try_variant_get(bill_id, "$", "string"))
     return (F.when(clean == "", "empty")
             .when(~one_value, "not_json")
             .when(~(one_value & clean.startswith("{")), "not_object")
@@ -153,7 +170,7 @@ def scan_typed(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFr
 
 def scan_schemaless(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Lines that parse as one JSON object, kept whole as a VARIANT ``object``."""
-    objects = parse_lines(lines).where(_parsed_object())
+    objects = parse_lines(lines, numbers_as_text=False).where(_parsed_object())
     bill_id = _member(F.col("v"), "bill_id")
     return objects.select(*keep, F.when(_kind(bill_id) == "STRING",
                                         F.try_variant_get(bill_id, "$", "string")).alias("bill_id"),

@@ -106,3 +106,34 @@ def read_status_counts(spark: SparkSession, output: str) -> DataFrame:
                               log["status"].eqNullSafe(latest["status"]),
                               log["batch_id"] == latest["batch_id"]], "left_semi")
             .select("window_start", "status", "n"))
+
+
+WITHDRAWAL_SCHEMA = "notice_id BIGINT, bill_id STRING, received_at TIMESTAMP, withdrawn_at STRING"
+
+
+def read_withdrawal_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
+    """Withdrawal notices arriving as Parquet files in ``folder``."""
+    return (spark.readStream.schema(WITHDRAWAL_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+            .parquet(folder))
+
+
+def standing_bills(updates: DataFrame, withdrawals: DataFrame, output: str, checkpoint: str, *,
+                   available_now: bool = True) -> StreamingQuery:
+    """Keep the bills that still stand, as changes and withdrawals arrive in any order.
+
+    Both feeds meet in one aggregate that holds each bill's winning message and its latest
+    withdrawal, so neither feed has to wait for the other and nothing is too late.  A bill
+    is withdrawn while that withdrawal is newer than every message; each micro-batch logs
+    the bills that changed, a withdrawn one as deleted.
+    """
+    version = version_rank()
+    changes = updates.select("bill_id", version.alias("v"), F.lit(None).cast("timestamp").alias("withdrawn"))
+    notices = withdrawals.select("bill_id", F.lit(None).alias("v"), iso_instant("withdrawn_at").alias("withdrawn"))
+    bills = changes.unionByName(notices).groupBy("bill_id").agg(F.max("v").alias("v"), F.max("withdrawn").alias("withdrawn"))
+    newer = F.coalesce(F.col("withdrawn") > F.col("v.instant"), F.col("withdrawn").isNotNull())
+    rows = bills.where(F.col("v").isNotNull()).select("bill_id", *renamed_properties("v"), newer.alias("deleted"))
+    return _run(rows.writeStream.outputMode("update").foreachBatch(_append_versioned(output)), checkpoint, available_now)
+
+
+def read_standing_bills(spark: SparkSession, output: str) -> DataFrame:
+    return latest_rows(spark, output, ["bill_id"]).where(~F.col("deleted")).drop("deleted")

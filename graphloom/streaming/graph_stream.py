@@ -14,6 +14,10 @@ own output) does the following under ``root``:
 
 The current graph takes, per bill, the candidates of the latest batch that computed it, and
 per node the properties of the latest batch that computed them.
+
+Every few batches each table is also written as one snapshot, without the rows that later
+batches replaced.  A batch then reads the last snapshot and the few batches after it, not
+one folder for every batch since the start.
 """
 
 from __future__ import annotations
@@ -42,15 +46,6 @@ def read_line_stream(spark: SparkSession, folder: str, files_per_trigger: int =
     return spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
 
 
-def _read_before(spark: SparkSession, path: str, batch_id: int, inclusive: bool = False) -> DataFrame | None:
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
-        return None  # before its first batch; any failed read is an error, or known keys would get new ids
-    df = spark.read.parquet(path)
-    cond = F.col("batch_id") <= batch_id if inclusive else F.col("batch_id") < batch_id
-    return df.where(cond)
-
-
 def _fact_keys(bills: DataFrame) -> DataFrame:
     """Every key a bill's facts look up: ``bill_id, key``."""
     return reduce(DataFrame.unionByName, [
@@ -65,8 +60,60 @@ def _fact_keys(bills: DataFrame) -> DataFrame:
 class GraphStream:
     """The per-batch logic and the reader of the growing graph kept under ``root``."""
 
-    def __init__(self, root: str):
+    # What a row of a later batch replaces; rows of the other tables all stay.
+    REPLACED_BY = {"recomputed": ["bill_id"], "properties": ["node_id"]}
+    TABLES = ("records", "dictionary", "recomputed", "properties", "candidates")
+
+    def __init__(self, root: str, snapshot_every: int = 20):
         self.root = root.rstrip("/")
+        self.snapshot_every = snapshot_every
+
+    def _covered(self, last: int) -> int:
+        """How many batches the newest snapshot as of batch ``last`` holds."""
+        return (last + 1) // self.snapshot_every * self.snapshot_every
+
+    def _read(self, spark: SparkSession, table: str, last: int, covered: int | None = None) -> DataFrame | None:
+        """A table as of batch ``last``, with the ``batch_id`` of each row; None before the first batch.
+
+        It is a snapshot of the first ``covered`` batches and the batches after them.
+        """
+        covered = self._covered(last) if covered is None else covered
+        parts = []
+        if covered:
+            parts.append(spark.read.parquet(self._snapshot(table, covered)))
+        if last >= covered:
+            parts.append(spark.read.option("basePath", self._path(table)).parquet(
+                *[self._path(table, n) for n in range(covered, last + 1)]))
+        return reduce(DataFrame.unionByName, parts) if parts else None
+
+    def _current(self, spark: SparkSession, table: str, last: int, covered: int | None = None) -> DataFrame:
+        """A table as of batch ``last`` without replaced rows."""
+        rows = self._read(spark, table, last, covered)
+        if table == "candidates":
+            return rows.join(self._current(spark, "recomputed", last, covered), ["bill_id", "batch_id"], "left_semi")
+        keys = self.REPLACED_BY.get(table)
+        if keys is None:
+            return rows
+        return rows.join(rows.groupBy(*keys).agg(F.max("batch_id").alias("batch_id")), [*keys, "batch_id"], "left_semi")
+
+    def _snapshot(self, table: str, covered: int) -> str:
+        return f"{self.root}/snapshots/{table}/{covered}"
+
+    def _finish(self, spark: SparkSession, batch_id: int) -> None:
+        """Write snapshots if they are due, then mark the batch as readable."""
+        done = batch_id + 1
+        if done % self.snapshot_every == 0:
+            for table in self.TABLES:
+                self._current(spark, table, batch_id, done - self.snapshot_every).write.mode("overwrite").parquet(
+                    self._snapshot(table, done))
+        marker = spark._jvm.org.apache.hadoop.fs.Path(f"{self._path('finished')}/{batch_id}")
+        marker.getFileSystem(spark._jsc.hadoopConfiguration()).createNewFile(marker)
+
+    def last_batch(self, spark: SparkSession) -> int:
+        """The last batch whose tables are all written; -1 before the first."""
+        folder = spark._jvm.org.apache.hadoop.fs.Path(self._path("finished"))
+        fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        return max((int(f.getPath().getName()) for f in fs.listStatus(folder)), default=-1) if fs.exists(folder) else -1
 
     def _path(self, table: str, batch_id: int | None = None) -> str:
         return f"{self.root}/{table}" + ("" if batch_id is None else f"/batch_id={batch_id}")
@@ -84,7 +131,7 @@ class GraphStream:
         batch_bills = spark.read.parquet(self._path("records", batch_id)).select(*BILL_COLUMNS)
 
         # Extend the dictionary: keys first seen now get ids after the largest so far.
-        old_dict = _read_before(spark, self._path("dictionary"), batch_id)
+        old_dict = self._read(spark, "dictionary", batch_id - 1)
         keys = node_keys(batch_bills)
         max_id = 0
         if old_dict is not None:
@@ -108,11 +155,14 @@ class GraphStream:
                           stage_path=self._path("_ranked", batch_id))
         (fresh.select("key_value", (F.col("_seq") + F.lit(max_id)).alias("node_id"), "node_type")
          .write.mode("overwrite").parquet(self._path("dictionary", batch_id)))
-        dictionary = _read_before(spark, self._path("dictionary"), batch_id, inclusive=True).drop("batch_id")
+        dictionary = spark.read.parquet(self._path("dictionary", batch_id))
+        if old_dict is not None:
+            dictionary = dictionary.unionByName(old_dict.drop("batch_id"))
 
         # Bills to recompute: those in this batch, plus older bills looking up a key that
         # just gained a node of another type.
-        records = _read_before(spark, self._path("records"), batch_id, inclusive=True).select(*BILL_COLUMNS)
+        old_records = self._read(spark, "records", batch_id - 1)
+        records = batch_bills if old_records is None else batch_bills.unionByName(old_records.select(*BILL_COLUMNS))
         affected = batch_bills.select("bill_id").distinct()
         if old_dict is not None:
             new_rows = spark.read.parquet(self._path("dictionary", batch_id))
@@ -127,6 +177,7 @@ class GraphStream:
         affected.write.mode("overwrite").parquet(self._path("recomputed", batch_id))
         update_node_properties(dictionary, bills).write.mode("overwrite").parquet(
             self._path("properties", batch_id))
+        self._finish(spark, batch_id)
 
     def start(self, lines: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         writer = lines.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
@@ -135,9 +186,7 @@ class GraphStream:
 
     def edges(self, spark: SparkSession) -> DataFrame:
         """Current edges, one row per edge with repeats, named by endpoint keys and types."""
-        recomputed = spark.read.parquet(self._path("recomputed"))
-        latest = recomputed.groupBy("bill_id").agg(F.max("batch_id").alias("batch_id"))
-        cands = spark.read.parquet(self._path("candidates")).join(latest, ["bill_id", "batch_id"])
+        cands = self._current(spark, "candidates", self.last_batch(spark))
         created = cands.where(F.col("node_created") == 1)
         return expand_repeats(created.select("src_name", "src_label", "dst_name", "dst_label",
                                              "relationship", "n"))
@@ -145,15 +194,13 @@ class GraphStream:
     def vertices(self, spark: SparkSession) -> DataFrame:
         """Current vertices: created nodes with their latest bill properties."""
         nodes = create_nodes(self.dictionary(spark).drop("batch_id")).where(F.col("node_created") == 1)
-        props = spark.read.parquet(self._path("properties"))
-        latest = props.groupBy("node_id").agg(F.max("batch_id").alias("batch_id"))
-        props = props.join(latest, ["node_id", "batch_id"]).drop("batch_id")
+        props = self._current(spark, "properties", self.last_batch(spark)).drop("batch_id")
         return (nodes.join(props, "node_id", "left")
                 .select(F.col("node_id").alias("id"), F.col("key_value").alias("name"),
                         F.col("node_type").alias("label"), *BILL_PROPERTY_NAMES))
 
     def dictionary(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self._path("dictionary"))
+        return self._read(spark, "dictionary", self.last_batch(spark))
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self._path("quarantine"))

@@ -12,7 +12,13 @@ SUMMARY = ("text", "as", "date")
 SPONSOR = ("title", "thomas_id", "name", "state", "type", "district")
 COSPONSOR = ("name", "state", "district")
 
-_MISSING = object()
+
+class Number(str):
+    """A JSON number as its text."""
+
+
+def _is_string(x) -> bool:
+    return isinstance(x, str) and not isinstance(x, Number)
 
 
 def clean(line: str) -> str:
@@ -28,15 +34,11 @@ def _reject_constant(name):
 def parse(line: str):
     """(ok, value): ok when the cleaned line is exactly one JSON value."""
     try:
-        return True, json.loads(clean(line), parse_constant=_reject_constant)
+        return True, json.loads(clean(line), parse_constant=_reject_constant, parse_int=Number, parse_float=Number)
     except ValueError:
         return False, None
 
 
-def _is_number(x) -> bool:
-    return isinstance(x, (int, float)) and not isinstance(x, bool)
-
-
 def verdict(line: str) -> str:
     c = clean(line)
     if c == "":
@@ -47,18 +49,18 @@ def verdict(line: str) -> str:
     if not isinstance(v, dict):
         return "not_object"
     b = v.get("bill_id")
-    if not isinstance(b, str) or b == "":
+    if not _is_string(b) or b == "":
         return "no_bill_id"
     for m in STRING_MEMBERS:
         x = v.get(m)
-        if x is not None and not (isinstance(x, str) or _is_number(x)):
+        if x is not None and not isinstance(x, str):
             return "bad_shape"
     for m in ("summary", "sponsor"):
         x = v.get(m)
         if x is not None and not isinstance(x, dict):
             return "bad_shape"
     s = v.get("subjects")
-    if s is not None and not (isinstance(s, list) and all(e is None or isinstance(e, str) for e in s)):
+    if s is not None and not (isinstance(s, list) and all(e is None or _is_string(e) for e in s)):
         return "bad_shape"
     s = v.get("cosponsors")
     if s is not None and not (isinstance(s, list) and all(e is None or isinstance(e, dict) for e in s)):
@@ -68,11 +70,9 @@ def verdict(line: str) -> str:
 
 def text(x):
     if isinstance(x, str):
-        return x
+        return str(x)
     if isinstance(x, bool):
         return "true" if x else "false"
-    if _is_number(x):
-        return json.dumps(x)
     return None
 
 

@@ -26,6 +26,7 @@ CASES = {
     "bill_feed_to_store": (upkeep.bill_feed_to_store, upkeep_sql.BILL_FEED_TO_STORE_SQL),
     "legislator_identities": (upkeep.legislator_identities, upkeep_sql.LEGISLATOR_IDENTITIES_SQL),
     "bill_graph_resolved": (upkeep.bill_graph_resolved, upkeep_sql.BILL_GRAPH_RESOLVED_SQL),
+    "bill_change_log": (upkeep.bill_change_log, upkeep_sql.BILL_CHANGE_LOG_SQL),
     "bill_graph_sync": (upkeep.bill_graph_sync, upkeep_sql.BILL_GRAPH_SYNC_SQL),
     "node_keys": (graph.node_keys, graph_sql.NODE_KEYS_SQL),
     "node_dictionary": (graph.node_dictionary, graph_sql.NODE_DICTIONARY_SQL),

@@ -35,6 +35,11 @@ TRICKY = [
     '{"bill_id": "hr12-1"',
     '{"bill_id": "hr13-1"},',
     '{"bill_id": "hr14-1", "subjects": [7, true, {"x": 1}], "status": 1.5}',
+    '{"bill_id":"hr15-1","congress":1.50,"number":1e3 ,"status":-0,"status_at":1.0,"bill_type":' + "1234567890" * 5 + "}",
+    r'{"bill_id": "hr16-1", "official_title": "a: 12, \"b\": 3, \\", "number": -12.5E+07, "sponsor": {"thomas_id": 0012}}',
+    r'{"bill_id": "hr17-1", "official_title": "a: 12, \"b\": 3, \\", "number": -12.5E+07, "sponsor": {"thomas_id": 12}}',
+    '{"bill_id": 18}', '{"bill_id": "hr19-1", 7: 8}', '{"bill_id": "hr20-1", "number": 7 8}', '{"bill_id": "hr21-1", "number": 1.}',
+    '{"bill_id": "hr22-1", "subjects": ["1, 2", 3]}', '{"bill_id": "hr23-1", "official_title": "' + "\\u00e9 12, " * 20000 + '", "number": 1.10}',
 ]
 
 

@@ -11,7 +11,7 @@ from graphloom.sources import json_lines
 from graphloom.plans.bill_graph import BillGraph
 from graphloom.session import new_run_dir
 from graphloom.streaming import feed
-from graphloom.streaming.graph_stream import GraphStream, read_line_stream
+from graphloom.streaming.graph_stream import LINE_SCHEMA, GraphStream, read_line_stream
 
 UTC = dt.timezone.utc
 
@@ -74,20 +74,32 @@ def test_status_counts_include_late_messages(spark, tmp_path):
 
 
 def test_graph_stream_equals_batch_graph(spark, data_root, tmp_path):
-    lines = spark.read.parquet(os.path.join(data_root, "sf0.001", "bill_json_lines.parquet"))
-    inbox = str(tmp_path / "lines")
-    ids = sorted(r["line_id"] for r in lines.select("line_id").collect())
-    cut = ids[len(ids) // 2]
-    lines.where(f"line_id < {cut}").coalesce(1).write.parquet(inbox + "/stage1")
-    lines.where(f"line_id >= {cut}").coalesce(1).write.parquet(inbox + "/stage2")
-    os.makedirs(inbox + "/in")
-    root = new_run_dir(spark, "graph_stream")
-    stream = GraphStream(root)
-    for stage in ("stage1", "stage2"):
-        for f in os.listdir(f"{inbox}/{stage}"):
-            if f.endswith(".parquet") and not f.startswith("."):
-                os.replace(f"{inbox}/{stage}/{f}", f"{inbox}/in/{stage}-{f}")
-        stream.start(read_line_stream(spark, inbox + "/in"), str(tmp_path / "ckpt")).awaitTermination()
+    """Five batches with a snapshot after every second, and a stop halfway."""
+    lines = spark.read.parquet(os.path.join(data_root, "sf0.001", "bill_json_lines.parquet")).cache()
+    inbox, stream, first_ids = str(tmp_path / "lines"), GraphStream(new_run_dir(spark, "graph_stream"), snapshot_every=2), None
+    for part in (range(3), range(3, 5)):
+        for n in part:
+            lines.where(f"pmod(line_id, 5) = {n}").coalesce(1).write.mode("append").parquet(inbox)
+        stream.start(read_line_stream(spark, inbox), str(tmp_path / "ckpt")).awaitTermination()
+        first_ids = first_ids or {(r.name, r.label): r.id for r in stream.vertices(spark).collect()}
+    last_ids = {(r.name, r.label): r.id for r in stream.vertices(spark).collect()}
+    assert {k: last_ids[k] for k in first_ids} == first_ids and len(set(last_ids.values())) == len(last_ids)
+    _equals_batch_graph(spark, lines, stream)
+
+
+def test_a_batch_reads_a_bounded_number_of_folders(spark, tmp_path):
+    """A bill a batch: each batch reads the last snapshot and fewer than two batches."""
+    stream = GraphStream(str(tmp_path / "graph"), snapshot_every=2)
+    for n in range(5):
+        line = '{"bill_id": "hr%d-109", "congress": "109", "subjects": ["s%d"]}' % (n % 4, n)
+        stream.process(spark.createDataFrame([(n, "f", line)], LINE_SCHEMA), n)
+        for table in stream.TABLES:
+            folders = {os.path.dirname(f) for f in stream._read(spark, table, n).inputFiles()}
+            assert len(folders) <= 2
+    assert stream.edges(spark).where("relationship = 'subject_of'").count() == 5
+
+
+def _equals_batch_graph(spark, lines, stream):
     got = collections.Counter(tuple(r) for r in stream.edges(spark).collect())
     accepted, _ = json_lines.ingest(lines)
     g = BillGraph(accepted.select(*BILL_COLUMNS), new_run_dir(spark, "graph_stream") + "/s")
@@ -101,3 +113,25 @@ def test_graph_stream_equals_batch_graph(spark, data_root, tmp_path):
     props = ["name", "label", "title", "updateDate", "billType", "billNumber", "introducedAt", "status", "statusDate"]
     streamed = collections.Counter(tuple(r) for r in stream.vertices(spark).select(*props).collect())
     assert streamed == collections.Counter(tuple(r) for r in g.vertices.select(*props).collect())
+
+
+def test_standing_bills_in_any_order(spark, tmp_path):
+    """Messages and notices made up for the test: b is withdrawn, a and c change after their notices."""
+    notices = [(1, "a", None, "2024-01-02T09:00:00Z"), (2, "b", None, "2024-01-06T00:00:00Z"), (2, "b", None, "2024-01-06T00:00:00Z"),
+               (3, "c", None, "someday"), (4, "d", None, "2024-01-06T00:00:00Z")]
+    for order in ("updates", "notices"):
+        feeds = {"updates": (FIRST + SECOND, feed.UPDATE_SCHEMA), "notices": (notices, feed.WITHDRAWAL_SCHEMA)}
+        root = f"{tmp_path}/{order}"
+        for name, (rows, schema) in feeds.items():
+            spark.createDataFrame(rows if name == order else [], schema).write.parquet(f"{root}/{name}")
+
+        def run():
+            feed.standing_bills(feed.read_update_stream(spark, f"{root}/updates"), feed.read_withdrawal_stream(spark, f"{root}/notices"),
+                                f"{root}/out", f"{root}/ckpt").awaitTermination()
+
+        run()
+        for name, (rows, schema) in feeds.items():
+            if name != order:
+                spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{root}/{name}")
+        run()
+        assert {r.bill_id: r.status for r in feed.read_standing_bills(spark, f"{root}/out").collect()} == {"a": "REPORTED", "c": None}
