@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphloom.llm.storage import Workspace
-from graphloom.llm.tokenise import Encoder
+from graphloom.llm.tokenise import encoder_of
 
 BLOCK = 1024
 MAGIC = b"idblock1"
@@ -161,7 +161,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
     list of files: ``part, path, n_docs, n_ids``.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer = Encoder(tokenizer_file), None
+        encoder, writer = encoder_of(tokenizer_file), None
         part = TaskContext.get().partitionId()
         files, root = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (
             fs.LocalFileSystem(), folder)

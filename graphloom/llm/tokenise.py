@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 
@@ -22,6 +23,8 @@ _RARE_PUNCTUATION = re.compile(rb"\xe2\x80[\x80-\x8a\xa8\xa9\xaf]")
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 GROUP_BYTES = 1 << 20
+# Longer units go to the library each time: hashes cannot tell some long, regular words apart.
+LONGEST_KEPT = 64
 
 
 class Encoder:
@@ -71,36 +74,43 @@ class Encoder:
         first = np.concatenate([[0], ends[:-1]])
         start, end = _units(data, first[first < len(data)])
         key = span_hashes(prefix_hashes(data), start, end)
+        long = end - start > LONGEST_KEPT
+        key[long] = np.arange(1, long.sum() + 1)
         slot, other = (((key >> s) & self.mask).astype(np.int64) for s in self.shifts)
         slot = np.where((self.key[slot] == key) | (self.key[slot] == 0), slot, other)
         ids, at, count = self.flat, self.start[slot], self.count[slot].astype(np.int64)
-        missing = np.flatnonzero(self.key[slot] != key)
+        missing = np.flatnonzero((self.key[slot] != key) | long)
         if len(missing):
             new, which, back = np.unique(key[missing], return_index=True, return_inverse=True)
             where = missing[which]
             flat, n = self._encoded([joined[s:e].decode() for s, e in zip(start[where].tolist(), end[where].tolist())])
-            begin = np.cumsum(n) - n
-            at[missing], count[missing] = begin[back] + len(self.flat), n[back]
-            ids = np.concatenate([self.flat, flat])
+            begin = np.cumsum(n) - n + self.used
+            if self.used + len(flat) <= len(self.flat):
+                self.flat[self.used:self.used + len(flat)] = flat
+                self.used += len(flat)
+                self._keep(new, slot[where], begin, n, ~long[where])
+            else:
+                ids = np.concatenate([self.flat[:self.used], flat])
+            at[missing], count[missing] = begin[back], n[back]
         lengths = np.cumsum(count)
         out = ids[np.arange(lengths[-1] if len(lengths) else 0) + np.repeat(at - lengths + count, count)]
-        if len(missing):
-            self._keep(new, slot[where], flat, begin, n)
         cuts = np.concatenate([[0], lengths])[np.searchsorted(start, ends)]
         before = 0
         for cut in cuts.tolist():
             yield out[before:cut]
             before = cut
 
-    def _keep(self, key: np.ndarray, slot: np.ndarray, flat: np.ndarray, begin: np.ndarray, n: np.ndarray) -> None:
+    def _keep(self, key: np.ndarray, slot: np.ndarray, begin: np.ndarray, n: np.ndarray, short: np.ndarray) -> None:
         """Give new units the free slots (each has two).  Frequent units come early and so stay."""
-        if self.used + len(flat) > len(self.flat):
-            return
-        free = self.key[slot] == 0
-        self.key[slot[free]], self.start[slot[free]], self.count[slot[free]] = key[free], begin[free] + self.used, n[free]
+        free = (self.key[slot] == 0) & short
         # Two new units may share a slot: the last one written holds it whole.
-        self.flat[self.used:self.used + len(flat)] = flat
-        self.used += len(flat)
+        self.key[slot[free]], self.start[slot[free]], self.count[slot[free]] = key[free], begin[free], n[free]
+
+
+@cache
+def encoder_of(path: str) -> Encoder:
+    """This worker process's encoder for a tokenizer file; its table serves all tasks that the worker runs."""
+    return Encoder(path)
 
 
 def _has_rare_space(data: bytes) -> bool:
