@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphloom.llm.storage import Workspace
-from graphloom.llm.tokenise import Encoder
+from graphloom.llm.tokenise import encoder_of
 
 
 class BestFit:
@@ -61,7 +61,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     little-endian unsigned 32-bit integers).  The first piece takes what the full ones leave.
     """
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_file)
+        encoder = encoder_of(tokenizer_file)
         for batch in batches:
             rows = []
             for row, ids in enumerate(encoder.encode(batch["text"].to_pylist())):
@@ -78,7 +78,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 1024,
-                   open_bins: int = 1 << 18, pieces_per_task: int = 250_000) -> DataFrame:
+                   open_bins: int = 4096, pieces_per_task: int = 250_000) -> DataFrame:
     """Lay every document out in sequences of at most ``capacity`` tokens.
 
     Returns one row per piece: ``doc_id, piece, start, length, ids_crc32, sequence_id,
@@ -95,12 +95,13 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins = BestFit(capacity, open_bins)
         for batch in batches:
+            # Within a batch long pieces come first, so that the short ones can fill what those leave.
+            batch = batch.take(pa.array(np.argsort(-batch["length"].to_numpy(), kind="stable")))
             placed = np.array([bins.place(n) for n in batch["length"].to_pylist()], np.int64).reshape(-1, 2)
             yield batch.append_column("number", pa.array(placed[:, 0])).append_column("offset", pa.array(placed[:, 1]))
 
-    # Few large groups leave few half-filled sequences; a group's size is fixed.  Long pieces
-    # come first, so that the short ones can fill what those leave.
-    packed = parts.repartition(n_tasks).sortWithinPartitions(F.desc("length")).mapInArrow(
+    # Few large groups leave few half-filled sequences; a group's size is fixed.
+    packed = parts.repartition(n_tasks).mapInArrow(
         pack, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, number bigint, offset bigint")
     packed = packed.withColumn("task", F.spark_partition_id().cast("bigint"))
     alone = pieces.where(full).select("*", F.monotonically_increasing_id().alias("number"), F.lit(0).cast("bigint")

@@ -31,6 +31,24 @@ def test_units_equal_whole_texts(texts):
         assert [x.tolist() for x in encoder.encode(texts)] == [x.ids for x in whole]
 
 
+def test_long_regular_words_are_told_apart():
+    """The Thue-Morse word and its opposite have the same hash modulo any power of two."""
+    word = "a"
+    for _ in range(11):
+        word += word.translate({97: 98, 98: 97})
+    texts = [f"{word} {word.translate({97: 98, 98: 97})} end", word]
+    for encoder in ENCODERS:
+        whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+        assert [x.tolist() for x in encoder.encode(texts)] == [x.ids for x in whole]
+
+
+def test_a_full_table_changes_nothing():
+    texts = [" ".join(f"w{i * k}x" for i in range(300)) for k in range(1, 6)] * 2
+    small = Encoder(FILES[0], slot_bits=6, most_ids=1500)
+    for _ in range(2):
+        assert [x.tolist() for text in texts for x in small.encode([text])] == [x.tolist() for x in ENCODERS[0].encode(texts)]
+
+
 @pytest.mark.parametrize("run", [1, 5000, 1 << 20])
 def test_files_keep_ids(run):
     rng = np.random.default_rng(1)
@@ -91,3 +109,24 @@ def test_fullest_sequence_closes_first():
     bins = BestFit(10, 2)
     assert [bins.place(n) for n in (6, 3, 8, 7, 4)] == [(0, 0), (0, 6), (1, 0), (2, 0), (3, 0)]
     assert bins.n_open == 2 and bins.free[3] == [2] and bins.free[6] == [3]
+
+
+def test_few_open_sequences_waste_little():
+    """Batches sorted by length, as the packing job hands them over, with 40 times more pieces than open sequences."""
+    lengths = (np.random.default_rng(2).pareto(1.2, 20_000) * 90 + 1).astype(int) % 1024 + 1
+    batches = [sorted(lengths[i:i + 1000].tolist(), reverse=True) for i in range(0, len(lengths), 1000)]
+    bins = BestFit(1024, 500)
+    filled = {}
+    for batch in batches:
+        for length in batch:
+            number, offset = bins.place(length)
+            assert offset == filled.get(number, 0) and offset + length <= 1024
+            filled[number] = offset + length
+            assert bins.n_open <= 500
+    assert len(filled) <= 1.01 * -(-sum(lengths) // 1024)
+
+
+@pytest.mark.parametrize("lengths, least", [([600, 500, 400, 300, 200], 2), ([1023, 1, 1022, 2], 2), ([700, 700, 700], 3), ([1024], 1)])
+def test_small_inputs_take_the_fewest_sequences(lengths, least):
+    bins = BestFit(1024, 4)
+    assert len({bins.place(n)[0] for n in sorted(lengths, reverse=True)}) == least
