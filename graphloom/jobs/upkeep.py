@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from graphloom.functions.versions import BILL_PROPERTY_NAMES
 from graphloom.jobs.common import bill_records
@@ -12,11 +13,16 @@ from graphloom.session import new_run_dir
 from graphloom.sinks.files import stage
 from graphloom.sinks.published import PublishedTables
 from graphloom.sources import json_lines
-from graphloom.sources.bills import conform_bills
 from graphloom.sources.tables import read_table
 from graphloom.sources.tsv import parse_tsv_lines
 
 
+def _delivered(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
+    """The feed's accepted lines as bill records.  Parsed lines are staged, so each is parsed once."""
+    judged = stage(json_lines.validate(read_table(spark, data_dir, "bill_json_lines")).select("reason", "v"), f"{run}/judged")
+    return stage(judged.where("reason = 'ok'").select(*json_lines.typed_fields(F.col("v"))), f"{run}/delivered")
+
+
 def bill_feed_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw bill lines and an earlier dictionary turned into a loaded graph; its edges as stored."""
     run = new_run_dir(spark, "bill_feed_to_store")
@@ -42,8 +48,7 @@ def bill_graph_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """What deliveries, changes and withdrawals do to a loaded graph; applied to it, then returned."""
     run = new_run_dir(spark, "bill_graph_sync")
     old, updates = bill_records(spark, data_dir), read_table(spark, data_dir, "bill_updates")
-    accepted, _ = json_lines.ingest(read_table(spark, data_dir, "bill_json_lines"))
-    delivered = stage(conform_bills(accepted), f"{run}/delivered")
+    delivered = _delivered(spark, data_dir, run)
     current = stage(sync.current_records(old, delivered, updates, read_table(spark, data_dir, "bill_withdrawals")), f"{run}/current")
     changes = stage(sync.graph_changes(old, current, delivered, updates, run), f"{run}/changes")
     store = PublishedTables(spark, f"{run}/store")
@@ -54,5 +59,5 @@ def bill_graph_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bill_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each newer version of a bill changed, over the records and the accepted lines of the feed."""
-    accepted, _ = json_lines.ingest(read_table(spark, data_dir, "bill_json_lines"))
-    return changes_of_versions(bill_records(spark, data_dir).unionByName(conform_bills(accepted)))
+    delivered = _delivered(spark, data_dir, new_run_dir(spark, "bill_change_log"))
+    return changes_of_versions(bill_records(spark, data_dir).unionByName(delivered))
