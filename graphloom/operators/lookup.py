@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup side (dictionary rows) shipped to every executor.  At ~100 bytes a row
-# this stays well under typical executor memory; larger lookups use a shuffle join.
+# Largest lookup side (dictionary rows, and bytes of their keys with some for each row) shipped
+# to every executor.  Both stay well under typical executor memory; larger lookups use a shuffle join.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 128 << 20
+ROW_BYTES = 60
 
 
 def domain_lookup(dictionary: DataFrame, domain_types: Sequence[str]) -> DataFrame:
@@ -23,7 +25,7 @@ def domain_lookup(dictionary: DataFrame, domain_types: Sequence[str]) -> DataFra
 
 
 def lookup_rows_bound(type_counts: dict[str, int], domain_types: Sequence[str]) -> int:
-    """Upper bound on :func:`domain_lookup` rows: a key occurs at most once per node type."""
+    """Upper bound on :func:`domain_lookup` rows, or bytes: a key occurs at most once per node type."""
     return len(type_counts) * sum(type_counts.get(t, 0) for t in domain_types)
 
 

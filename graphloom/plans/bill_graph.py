@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from graphloom.functions.keys import concat_key, is_created_key
 from graphloom.operators.flatten import flatten_records, flatten_values
 from graphloom.operators.lookup import (
+    DEFAULT_BROADCAST_BYTES,
     DEFAULT_BROADCAST_ROWS,
+    ROW_BYTES,
     attach_nodes,
     domain_lookup,
     expand_repeats,
@@ -119,18 +121,21 @@ class Lookups:
 
     Small-vocabulary lookups (congress, subject, person) are narrowed to the dictionary
     rows their keys can match and broadcast when a bound from the per-type key counts
-    (one small aggregate over the staged dictionary) is within ``broadcast_rows``.
+    and key lengths (one small aggregate over the staged dictionary) is within
+    ``broadcast_rows`` and ``broadcast_bytes``.
     """
 
     def __init__(self, dictionary: DataFrame, resolve: str = "key",
-                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS):
+                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS, broadcast_bytes: int = DEFAULT_BROADCAST_BYTES):
         if resolve not in ("key", "typed"):
             raise ValueError(f"resolve must be 'key' or 'typed', not {resolve!r}")
         self.dictionary = dictionary
         self.resolve = resolve
-        counts = dictionary.groupBy("node_type").agg(F.count(F.lit(1)).alias("n")).collect()
+        size = F.coalesce(F.octet_length("key_value"), F.lit(0)) + ROW_BYTES
+        counts = dictionary.groupBy("node_type").agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("bytes")).collect()
         self.type_counts = {r["node_type"]: r["n"] for r in counts}
-        self.broadcast_rows = broadcast_rows
+        self.type_bytes = {r["node_type"]: r["bytes"] for r in counts}
+        self.broadcast_rows, self.broadcast_bytes = broadcast_rows, broadcast_bytes
 
     def attach(self, facts: DataFrame, key_col: str, prefix: str, edge: str, end: int,
                domain: str | None = None) -> DataFrame:
@@ -140,10 +145,10 @@ class Lookups:
             domain_types = DOMAINS[domain]
             if types is None:
                 table = domain_lookup(self.dictionary, domain_types)
-                bound = lookup_rows_bound(self.type_counts, domain_types)
+                rows, size = (lookup_rows_bound(x, domain_types) for x in (self.type_counts, self.type_bytes))
             else:
-                bound = sum(self.type_counts.get(t, 0) for t in types)
-            small = bound <= self.broadcast_rows
+                rows, size = (sum(x.get(t, 0) for t in types) for x in (self.type_counts, self.type_bytes))
+            small = rows <= self.broadcast_rows and size <= self.broadcast_bytes
         return attach_nodes(facts, key_col, table, prefix, node_types=types, broadcast=small)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from graphloom.jobs.common import bill_records
-from graphloom.plans.bill_graph import BillGraph
+from graphloom.plans.bill_graph import BillGraph, Lookups
 from graphloom.session import new_run_dir
 
 
@@ -26,3 +26,12 @@ def test_scan_prunes_columns(spark, data_root):
     plan = _plan(bills.select("bill_id", "congress").where("congress = '110'"))
     assert "summary" not in plan.split("ReadSchema")[1].split("\n")[0]
     assert "PushedFilters: [IsNotNull(congress), EqualTo(congress,110)]" in plan
+
+
+def test_long_keys_turn_the_broadcast_off(spark):
+    facts = spark.createDataFrame([("s",)], "subject string")
+    for length, hinted in ((10, True), (5000, False)):
+        dictionary = spark.createDataFrame([("s" * length, 1, "subject")], "key_value string, node_id bigint, node_type string")
+        for resolve in ("key", "typed"):
+            joined = Lookups(dictionary, resolve, broadcast_bytes=1000).attach(facts, "subject", "dst", "subject_of", 1, domain="subject")
+            assert ("strategy=broadcast" in joined._jdf.queryExecution().analyzed().toString()) == hinted
