@@ -63,14 +63,14 @@ class TopTermModel:
                 .select("bill_id", F.coalesce("predicted", F.lit(self.fallback)).alias("predicted")))
 
     def save(self, path: str) -> None:
-        (self.scores.withColumn("fallback", F.lit(self.fallback))
-         .write.mode("overwrite").parquet(path))
+        """Write the scores, and the fallback label as a row without a score."""
+        fallback = self.scores.sparkSession.createDataFrame([(self.fallback, None)], "subject string, score double")
+        self.scores.unionByName(fallback).write.mode("overwrite").parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TopTermModel":
-        df = spark.read.parquet(path)
-        row = df.select("fallback").limit(1).collect()
-        return cls(df.select("subject", "score"), row[0]["fallback"] if row else None)
+        rows = spark.read.parquet(path)
+        return cls(rows.where(F.col("score").isNotNull()), rows.where(F.col("score").isNull()).first()["subject"])
 
 
 def cosponsorship_by_congress(bills: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from graphloom.jobs import learning
 from graphloom.jobs.common import bill_records
-from graphloom.plans.learning import held_out, labelled_bills
+from graphloom.plans.learning import TopTermModel, held_out, labelled_bills
 
 
 def test_main_subject_accuracy_on_held_out_bills(spark, data_root):
@@ -30,3 +30,12 @@ def test_link_prediction_shape(spark, data_root):
     assert ranks.where("last != n or last != rows").count() == 0
     assert ranks.agg(F.max("last")).first()[0] > 10
     assert out.where(F.col("sponsor_key") == F.col("cosponsor_key")).count() == 0
+
+
+def test_a_saved_model_without_scores_keeps_its_fallback(spark, tmp_path):
+    """No bill lists its main subject, so only the most common label is left to predict."""
+    bills = spark.createDataFrame([("a", ["x"]), ("b", None)], "bill_id string, subjects array<string>")
+    labels = spark.createDataFrame([("a", "Health"), ("b", "Health"), ("c", "Taxes")], "bill_id string, label string")
+    TopTermModel.fit(bills, labels).save(str(tmp_path / "model"))
+    found = TopTermModel.load(spark, str(tmp_path / "model")).predict(bills, bills.select("bill_id"))
+    assert {r.predicted for r in found.collect()} == {"Health"}
