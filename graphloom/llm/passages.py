@@ -8,8 +8,10 @@ byte, so strings are handled in runs:
     Neighbouring strings mostly share an anchor; such a run is one row.  Equal strings have equal
     anchors, so a run whose anchor occurs once holds nothing that repeats.
 2.  Runs with equal contents are settled together: all but the earliest are repeats throughout.
-3.  Only where one anchor has runs with unlike contents (at the edges of a passage or an edit) are
-    the earliest runs taken apart into single strings and those compared.
+3.  Where one anchor has runs with unlike contents (at the edges of a passage or an edit), the
+    earliest runs are cut into pieces at fixed distances from the anchor.  All strings of a piece
+    share a core, so a piece whose core occurs once holds nothing that repeats.  Most end here.
+4.  Only the strings of pieces with a repeated core are compared one by one.
 """
 
 from __future__ import annotations
@@ -25,7 +27,8 @@ from graphloom.llm.rolling import mixed, prefix_hashes, span_hashes
 from graphloom.llm.storage import Workspace
 
 _CHUNK = 1 << 20
-_RUN = "array<struct<lo: int, n: int, seed: bigint, content: bigint>>"
+_PIECE = 8  # strings whose starts differ by less can share a piece
+_RUN = "array<struct<lo: int, n: int, anchor: int, seed: bigint, content: bigint>>"
 
 
 def _first_least(values: np.ndarray, size: int) -> np.ndarray:
@@ -41,7 +44,7 @@ def _first_least(values: np.ndarray, size: int) -> np.ndarray:
 
 
 def runs(data: np.ndarray, length: int, seed: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Start, number of strings, anchor hash and content hash of each run in a text."""
+    """Start, number of strings, anchor's distance from the start, anchor hash and content hash of each run in a text."""
     for begin in range(0, len(data) - length + 1, _CHUNK):
         part = data[begin:begin + _CHUNK + length - 1]
         prefix = prefix_hashes(part)
@@ -52,11 +55,11 @@ def runs(data: np.ndarray, length: int, seed: int) -> Iterator[tuple[np.ndarray,
         n = np.diff(lo, append=len(anchor))
         # Equal contents with the anchor elsewhere would be filed elsewhere.
         content = mixed(span_hashes(prefix, lo, lo + n + length - 1) + (anchor[lo] - lo).astype(np.uint64))
-        yield lo + begin, n, seeds[anchor[lo]], content
+        yield lo + begin, n, anchor[lo] - lo, seeds[anchor[lo]], content
 
 
 def _find_runs(length: int, seed: int):
-    kind = pa.struct([("lo", pa.int32()), ("n", pa.int32()), ("seed", pa.int64()), ("content", pa.int64())])
+    kind = pa.struct([("lo", pa.int32()), ("n", pa.int32()), ("anchor", pa.int32()), ("seed", pa.int64()), ("content", pa.int64())])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,32 +69,45 @@ def _find_runs(length: int, seed: int):
                 found += parts
                 ends.append(ends[-1] + sum(len(p[0]) for p in parts))
             columns = [np.concatenate([*(p[i] for p in found), np.zeros(0, t)]).astype(t).view(v) for i, (t, v) in enumerate(
-                ((np.int32, np.int32), (np.int32, np.int32), (np.uint64, np.int64), (np.uint64, np.int64)))]
+                ((np.int32, np.int32), (np.int32, np.int32), (np.int32, np.int32), (np.uint64, np.int64), (np.uint64, np.int64)))]
             rows = pa.StructArray.from_arrays([pa.array(c) for c in columns], fields=list(kind))
             yield pa.RecordBatch.from_arrays([batch["doc"], batch["twin"], pa.ListArray.from_arrays(np.array(ends, np.int32), rows)],
                                              names=["doc", "twin", "runs"])
     return find
 
 
+def pieces(data: np.ndarray, runs: pa.StructArray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Start, core hash and number of strings of each piece of some runs, and all their strings' hashes."""
+    lo, n, anchor, seed = (runs.field(k).to_numpy(zero_copy_only=False) for k in ("lo", "n", "anchor", "seed"))
+    order = np.argsort(lo)
+    lo, n, anchor, seed = (x[order].astype(np.int64) for x in (lo, n, anchor, seed))
+    start = np.arange(n.sum()) + np.repeat(lo - np.cumsum(n) + n, n)
+    run = np.repeat(np.arange(len(n)), n)
+    block = (lo + anchor)[run] - start
+    block //= _PIECE
+    for begin in range(0, len(data), _CHUNK):  # a long text is hashed in parts
+        some = slice(*np.searchsorted(start, [begin, begin + _CHUNK]))
+        at, own, part = start[some], run[some], block[some]
+        if not len(at):
+            continue
+        prefix = prefix_hashes(data[begin:begin + _CHUNK + length])
+        first = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]) | (part[1:] != part[:-1])]))
+        core = (lo + anchor)[own[first]] - part[first] * _PIECE - begin
+        hashes = span_hashes(prefix, core, core + length - _PIECE + 1)
+        hashes = mixed(hashes + mixed(seed[own[first]].view(np.uint64) + part[first].astype(np.uint64)))
+        yield at[first], hashes, np.diff(first, append=len(at)), span_hashes(prefix, at - begin, at - begin + length)
+
+
 def _take_apart(length: int):
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 data = np.frombuffer(batch["text"][row].as_buffer(), np.uint8)
-                own = batch["runs"][row].values
-                lo, n, seed = (own.field(k).to_numpy(zero_copy_only=False) for k in ("lo", "n", "seed"))
-                order = np.argsort(lo)
-                lo, n, seed = lo[order], n[order], seed[order]
-                start = np.arange(n.sum()) + np.repeat(lo - np.cumsum(n) + n, n)
-                size, strings = len(start), []
-                for begin in range(0, len(data), _CHUNK):  # a long text is hashed in parts
-                    some = start[np.searchsorted(start, begin):np.searchsorted(start, begin + _CHUNK)] - begin
-                    if len(some):
-                        strings.append(span_hashes(prefix_hashes(data[begin:begin + _CHUNK + length]), some, some + length))
-                string = np.concatenate(strings)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(batch["doc"][row], size), pa.repeat(batch["twin"][row], size), pa.array(start.astype(np.int32)),
-                     pa.array(np.repeat(seed, n)), pa.array(string.view(np.int64))], names=["doc", "twin", "lo", "seed", "string"])
+                for lo, core, n, strings in pieces(data, batch["runs"][row].values, length):
+                    lists = pa.ListArray.from_arrays(np.cumsum([0, *n]).astype(np.int32), pa.array(strings.view(np.int64)))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.repeat(batch["doc"][row], len(lo)), pa.repeat(batch["twin"][row], len(lo)), pa.array(lo.astype(np.int32)),
+                         pa.array(core.view(np.int64)), lists], names=["doc", "twin", "lo", "core", "strings"])
     return split
 
 
@@ -142,7 +158,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, seed: int = 36)
     again = ws.stage(per_doc.select(F.explode("runs.seed").alias("seed")).groupBy("seed").count()
                      .where("count > 1").select("seed"), "repeated-seeds")
     found = ws.stage(found.join(again, "seed"), "repeated-runs")
-    first = F.min(F.struct("doc", "twin", "lo", "n")).alias("first")
+    first = F.min(F.struct("doc", "twin", "lo", "n", "anchor")).alias("first")
     contents = ws.stage(found.groupBy("seed", "content").agg(first, F.count(F.lit(1)).alias("times")), "contents")
     here = F.struct("doc", "twin", "lo")
     there = F.struct("first.doc", "first.twin", "first.lo")
@@ -151,13 +167,16 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, seed: int = 36)
 
     unlike = ws.stage(contents.groupBy("seed").count().where("count > 1").select("seed"), "unlike-seeds")
     edges = (contents.join(unlike, "seed").select("first.*", "seed").groupBy("doc", "twin")
-             .agg(F.collect_list(F.struct("lo", "n", "seed")).alias("runs")))
-    strings = ws.stage(texts.dropDuplicates(["doc", "twin"]).join(ws.stage(edges, "edges"), ["doc", "twin"])
-                       .select("doc", "twin", "text", "runs")
-                       .mapInArrow(_take_apart(length), "doc bigint, twin int, lo int, seed bigint, string bigint"), "strings")
-    firsts = ws.stage(strings.groupBy("seed", "string").agg(F.min(here).alias("first"), F.count(F.lit(1)).alias("times"))
+             .agg(F.collect_list(F.struct("lo", "n", "anchor", "seed")).alias("runs")))
+    parts = ws.stage(texts.dropDuplicates(["doc", "twin"]).join(ws.stage(edges, "edges"), ["doc", "twin"])
+                     .select("doc", "twin", "text", "runs")
+                     .mapInArrow(_take_apart(length), "doc bigint, twin int, lo int, core bigint, strings array<bigint>"), "pieces")
+    cores = ws.stage(parts.groupBy("core").count().where("count > 1").select("core"), "repeated-cores")
+    strings = ws.stage(parts.join(cores, "core").select("doc", "twin", "core", "lo", F.posexplode("strings").alias("i", "string"))
+                       .select("doc", "twin", "core", (F.col("lo") + F.col("i")).alias("lo"), "string"), "strings")
+    firsts = ws.stage(strings.groupBy("core", "string").agg(F.min(here).alias("first"), F.count(F.lit(1)).alias("times"))
                       .where("times > 1"), "first-strings")
-    single = (strings.join(firsts, ["seed", "string"]).where(here != F.col("first"))
+    single = (strings.join(firsts, ["core", "string"]).where(here != F.col("first"))
               .select("doc", "twin", "lo", F.lit(1).alias("n")))
 
     spans = ws.stage(settled.unionByName(single).groupBy("doc", "twin")
