@@ -158,6 +158,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, seed: int = 36)
     again = ws.stage(per_doc.select(F.explode("runs.seed").alias("seed")).groupBy("seed").count()
                      .where("count > 1").select("seed"), "repeated-seeds")
     found = ws.stage(found.join(again, "seed"), "repeated-runs")
+    ws.drop("runs")
     first = F.min(F.struct("doc", "twin", "lo", "n", "anchor")).alias("first")
     contents = ws.stage(found.groupBy("seed", "content").agg(first, F.count(F.lit(1)).alias("times")), "contents")
     here = F.struct("doc", "twin", "lo")
@@ -174,6 +175,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, seed: int = 36)
     cores = ws.stage(parts.groupBy("core").count().where("count > 1").select("core"), "repeated-cores")
     strings = ws.stage(parts.join(cores, "core").select("doc", "twin", "core", "lo", F.posexplode("strings").alias("i", "string"))
                        .select("doc", "twin", "core", (F.col("lo") + F.col("i")).alias("lo"), "string"), "strings")
+    ws.drop("pieces")
     firsts = ws.stage(strings.groupBy("core", "string").agg(F.min(here).alias("first"), F.count(F.lit(1)).alias("times"))
                       .where("times > 1"), "first-strings")
     single = (strings.join(firsts, ["core", "string"]).where(here != F.col("first"))
