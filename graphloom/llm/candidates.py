@@ -1,33 +1,10 @@
-"""Candidate pairs for set similarity that leave out no similar pair.
-
-Of two sets that are 80% alike, each holds at least 80% of the other's members.  With all members
-in one order, the first fifth of each (and one more) must therefore share a member.  The rarest
-members come first in that order, so sets meet because of what few others hold, not because of a
-phrase that thousands do.
-"""
+"""Candidate pairs within groups of nodes, without those that are already connected."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphloom.llm.storage import Workspace
-
-
-def rare_keys(ws: Workspace, sets: DataFrame, similarity: float) -> DataFrame:
-    """``key, node``: every two of the sets (``node, members``) that are ``similarity`` alike share a key.
-
-    ``members`` are distinct.  Keys that only one set has are left out.
-    """
-    single = sets.select("node", F.size("members").alias("size"), F.explode("members").alias("key"))
-    counts = ws.stage(single.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "member-counts")
-    # Members of one set only are the rarest, and use up the set's keys without being one.
-    spent = F.col("size") - F.size("shared")
-    needed = F.col("size") - F.ceil(similarity * F.col("size") - 1e-6) + 1
-    return (single.join(counts, "key").groupBy("node", "size").agg(F.array_sort(F.collect_list(F.struct("n", "key"))).alias("shared"))
-            .select("node", F.explode(F.slice("shared", F.lit(1), F.greatest(needed - spent, F.lit(0)).cast("int"))).alias("one"))
-            .select("one.key", "node"))
-
 
 def pairs_apart(entries: DataFrame, parts: DataFrame) -> DataFrame:
     """Pairs ``a < b`` of nodes that share a key (``key, node``) but not a component (``node, component``).

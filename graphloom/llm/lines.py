@@ -3,11 +3,15 @@
 Lines are compared by their character shingles.  A line's signature is the few smallest hashes of
 the shingles that follow a given letter (of all shingles in lines with few of those), which keeps
 the order of similarities at a fraction of the work.  Each pair of them is a band; lines that agree
-in one are in a bucket, and whole shingle sets decide.  Each is first compared with one line of the
-bucket, which connects large groups of copies at a cost in proportion to their size.  Then the lines
-of a bucket that are still apart are compared with each other: all pairs in small buckets, and in
-large ones, made by a frequent phrase, all pairs that share one of their rarest shingles, as similar
-lines must.  Confirmed links are joined into components, and of each component the earliest line stays.
+in one are in a bucket, and whole shingle sets decide.  Each is compared with one line of the
+bucket, its centre, which connects large groups of copies at a cost in proportion to their size.
+
+Lines of a bucket that are still apart may be alike all the same, most often where a frequent phrase
+fills the bucket.  In small buckets all pairs are compared.  In large ones the centre holds the phrase,
+so lines meet again by the shingles that the centre lacks: with those first in order, the first fifth
+of two lines that are 80% alike must share a shingle.  Such groups are treated like buckets, with
+centres of their own, until no large one holds lines that are apart.  Confirmed links are joined into
+components, and of each component the earliest line stays.
 
 Everything is column expressions, joins and aggregates.
 """
@@ -17,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphloom.llm.candidates import pairs_apart, rare_keys
+from graphloom.llm.candidates import pairs_apart
 from graphloom.llm.quality import computed_once
 from graphloom.llm.storage import Workspace
 from graphloom.plans.algorithms import connected_components
@@ -70,47 +74,77 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, size: int =
     firsts = ws.stage(signed.groupBy("print").agg(F.min(F.struct("doc", "twin", "no")).alias("first"), F.first("bands").alias("bands")),
                       "distinct-lines")
 
+    ws.drop("signed")
     entries = firsts.select("print", F.explode("bands").alias("band"))
     buckets = ws.stage(entries.groupBy("band").agg(F.min("print").alias("centre"), F.count(F.lit(1)).alias("n"))
                        .where("n > 1"), "buckets")
-    pairs = ws.stage(entries.join(buckets, "band").where("print != centre").select("print", "centre").distinct(), "pairs")
-    wanted = ws.stage(pairs.select("print").union(pairs.select("centre")).distinct(), "wanted")
-    places = ws.stage(firsts.join(wanted, "print").select("print", "first.*"), "places")
+    members = ws.stage(entries.join(buckets, "band").select(F.col("band").alias("key"), F.col("print").alias("node"), "centre", "n"),
+                       "bucket-lines")
+    firsts = ws.stage(firsts.select("print", "first"), "first-places")
+    ws.drop("distinct-lines")
+    places = ws.stage(firsts.join(members.select(F.col("node").alias("print")).distinct(), "print").select("print", "first.*"), "places")
     texts = ws.stage(lines.join(places, ["doc", "twin", "no", "print"], "left_semi").dropDuplicates(["print"])
                      .select("print", "line"), "texts")
 
-    def shingle_set(line: str) -> Column:
-        return computed_once(F.array_distinct(F.transform(_shingles(line, size), lambda x: F.xxhash64(x))))
-
-    def confirmed(pairs: DataFrame, label: str) -> DataFrame:
-        # Lines travel as text, an eighth of the size of their shingle sets.
-        both = (pairs.join(texts, "print").join(texts.select(F.col("print").alias("centre"), F.col("line").alias("other")), "centre")
-                .select("print", "centre", shingle_set("line").alias("set"), shingle_set("other").alias("other"))
-                .withColumn("common", F.size(F.array_intersect("set", "other"))))
-        return ws.stage(both.where(F.col("common") >= similarity * (F.size("set") + F.size("other") - F.col("common")))
-                        .select("print", "centre"), label)
-
-    def components(links: DataFrame, label: str) -> DataFrame:
+    def with_centres(members: DataFrame) -> DataFrame:
+        """Each line of a group with the group's centre; in large groups it needs keys to meet others by."""
+        return (members.where("node != centre").groupBy(F.col("node").alias("print"), "centre")
+                .agg((F.max("n") > small_bucket).alias("crowded")))
+
+    def compared(pairs: DataFrame, label: str) -> DataFrame:
+        """Whether each line is like its centre, and the first of its shingles, those that the centre lacks before others."""
+        shingle_set = computed_once(F.array_distinct(F.transform(_shingles("line", size), lambda x: F.xxhash64(x))))
+        centres = (texts.join(pairs.select(F.col("centre").alias("print")).distinct(), "print")
+                   .select(F.col("print").alias("centre"), shingle_set.alias("other")))
+        needed = F.size("set") - F.ceil(similarity * F.size("set") - 1e-6).cast("int") + 1
+        ahead = F.sort_array("own")
+        ahead = F.when(F.size("own") >= needed, ahead).otherwise(F.concat(ahead, F.sort_array(F.array_except("set", "own"))))
+        return ws.stage(pairs.join(texts, "print").join(centres, "centre")
+                        .select("print", "centre", "crowded", "other", shingle_set.alias("set"))
+                        .withColumn("own", computed_once(F.array_except("set", "other")))
+                        .select("print", "centre", "crowded",
+                                (F.size("set") - F.size("own") >= similarity * (F.size("other") + F.size("own"))).alias("alike"),
+                                F.when(F.col("crowded"), F.slice(ahead, F.lit(1), needed)).alias("ahead")), label)
+
+    def components(seen: DataFrame, label: str) -> DataFrame:
+        links = seen.where("alike").select("print", "centre")
         ends = links.union(links.select("centre", "centre"))
-        return ws.stage(connected_components(ends, "print", "centre").select("print", "component"), label)
-
-    links = confirmed(pairs, "first-links")
-    parts = components(links, "first-components").withColumnRenamed("print", "node")
+        return ws.stage(connected_components(ends, "print", "centre").select(F.col("print").alias("node"), "component"), label)
 
-    # Buckets of two are settled; of the others, those with lines in several components are not.
-    placed = ws.stage(entries.join(buckets.where("n > 2"), "band").select(F.col("band").alias("key"), F.col("print").alias("node"), "n")
-                      .join(parts, "node", "left"), "bucket-lines")
+    found = compared(with_centres(members), "compared-0")
+    seen, turn = found.drop("ahead"), 0
+    parts = components(seen, "components-0")
+    small = members.where((F.col("n") > 2) & (F.col("n") <= small_bucket)).select("key", "node")  # those of two are settled
     part = F.coalesce("component", "node")
-    mixed = ws.stage(placed.groupBy("key").agg(F.min(part).alias("low"), F.max(part).alias("high"))
-                     .where("low != high").select("key"), "mixed-buckets")
-    left = ws.stage(placed.join(mixed, "key").select("key", "node", "n"), "unsettled")
-    crowd = left.where(F.col("n") > small_bucket).select(F.col("node").alias("print")).distinct()
-    sets = texts.join(crowd, "print").select(F.col("print").alias("node"), shingle_set("line").alias("members"))
-    keys = left.where(F.col("n") <= small_bucket).select("key", "node").unionByName(rare_keys(ws, sets, similarity))
-    more = pairs_apart(keys, parts).select(F.col("a").alias("print"), F.col("b").alias("centre"))
-    known = pairs.select(F.greatest("print", "centre").alias("centre"), F.least("print", "centre").alias("print"))
-    more = ws.stage(more.join(known, ["print", "centre"], "left_anti"), "more-pairs")
-    parts = components(links.unionByName(confirmed(more, "more-links")), "components")
+    while True:
+        turn += 1
+        keyed = found.where("crowded").select(F.col("print").alias("node"), "centre", F.explode("ahead").alias("shingle"))
+        keyed = keyed.select("node", F.xxhash64("centre", "shingle").alias("key"))
+        shared = ws.stage(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), f"shared-{turn}")
+        members = ws.stage(keyed.join(shared, "key").join(parts, "node", "left").select("key", "node", "n", part.alias("part")),
+                           f"members-{turn}")
+        mixed = ws.stage(members.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.min("node").alias("centre"))
+                         .where("low != high").select("key", "centre"), f"mixed-{turn}")
+        members = members.join(mixed, "key").select("key", "node", "centre", "n")
+        bound = small_bucket * 4**(turn - 1)  # groups grow fewer with each turn
+        few = members.where(F.col("n") <= bound).select("key", "node")
+        small = few if turn > 1 else small.unionByName(few)
+        pairs = (pairs_apart(small, parts).select(F.col("b").alias("print"), F.col("a").alias("centre"), F.lit(False).alias("crowded"))
+                 .unionByName(with_centres(members.where(F.col("n") > bound)))
+                 .groupBy("print", "centre").agg(F.max("crowded").alias("crowded")))
+        # A pair is compared again only if its keys are wanted for the first time.
+        known = seen.groupBy("print", "centre").agg(F.max("crowded").alias("keyed"))
+        pairs = ws.stage(pairs.join(known, ["print", "centre"], "left").where("keyed is null or (crowded and not keyed)")
+                         .select("print", "centre", "crowded"), f"pairs-{turn}")
+        if pairs.isEmpty():
+            break
+        found = compared(pairs, f"compared-{turn}")
+        seen = seen.unionByName(found.drop("ahead"))
+        if not found.where("alike").isEmpty():
+            parts = components(seen, f"components-{turn}")
+        if found.where("crowded").isEmpty():
+            break
+    parts = parts.withColumnRenamed("node", "print")
 
     # Every line with the first place of its component.
     grouped = ws.stage(firsts.select("print", "first").join(parts, "print", "left")
@@ -118,9 +152,10 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, size: int =
     kept = ws.stage(grouped.groupBy("component").agg(F.min("first").alias("kept")), "kept-lines")
     kept = ws.stage(grouped.join(kept, "component").select("print", "kept"), "kept-places")
     stays = F.struct("doc", "twin", "no") == F.col("kept")
-    flags = ws.stage(signed.select("doc", "twin", "no", "print").join(kept, "print")
+    flags = ws.stage(lines.select("doc", "twin", "no", "print").join(kept, "print")
                      .groupBy("doc", "twin").agg(F.array_sort(F.collect_list(F.when(~stays, F.col("no")))).alias("gone"))
                      .where(F.size("gone") > 0), "removed")
+    ws.drop_all_but("removed")
     result = (docs.drop("n_lines", "n_removed_lines").select("*", place[0].alias("_doc"), place[1].alias("_twin"))
               .join(flags.select(F.col("doc").alias("_doc"), F.col("twin").alias("_twin"), "gone"), ["_doc", "_twin"], "left")
               .withColumn("_lines", F.split("text", "\n"))

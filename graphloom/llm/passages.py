@@ -183,6 +183,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, seed: int = 36)
 
     spans = ws.stage(settled.unionByName(single).groupBy("doc", "twin")
                      .agg(F.collect_list(F.struct("lo", "n")).alias("_spans")), "spans")
+    ws.drop_all_but("spans")
     added = ["kept_bytes", "n_bytes", "n_removed", "n_spans"]
     rest = docs.drop(*added)
     result = (rest.select("*", place[0].alias("_doc"), place[1].alias("_twin"), text.alias("_bytes"))

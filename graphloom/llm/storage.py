@@ -21,6 +21,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.path = new_run_dir(spark, name)
+        self.staged: set[str] = set()
 
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as Parquet and return it read back.
@@ -29,6 +30,7 @@ class Workspace:
         then shuffles both sides itself, so adaptive execution can split a hot key.
         """
         path = f"{self.path}/{name}"
+        self.staged.add(name)
         before = self.spark.conf.get(SHUFFLE_CLEANUP, "false")
         self.spark.conf.set(SHUFFLE_CLEANUP, "true")
         try:
@@ -41,3 +43,9 @@ class Workspace:
         """Remove a table that this run staged and that nothing reads any more."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        self.staged.discard(name)
+
+    def drop_all_but(self, *names: str) -> None:
+        """Remove what this run staged, except for the tables that its result reads."""
+        for name in self.staged - set(names):
+            self.drop(name)
