@@ -102,7 +102,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, size: int =
         return ws.stage(pairs.join(texts, "print").join(centres, "centre")
                         .select("print", "centre", "crowded", "other", shingle_set.alias("set"))
                         .withColumn("own", computed_once(F.array_except("set", "other")))
-                        .select("print", "centre", "crowded",
+                        .select("print", "centre", "crowded", F.size("set").alias("n_own"), F.size("other").alias("n_other"),
                                 (F.size("set") - F.size("own") >= similarity * (F.size("other") + F.size("own"))).alias("alike"),
                                 F.when(F.col("crowded"), F.slice(ahead, F.lit(1), needed)).alias("ahead")), label)
 
@@ -113,6 +113,8 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, size: int =
 
     found = compared(with_centres(members), "compared-0")
     seen, turn = found.drop("ahead"), 0
+    sizes = ws.stage(found.select(F.col("print").alias("node"), F.col("n_own").alias("size"))
+                     .union(found.select("centre", "n_other")).distinct(), "sizes")
     parts = components(seen, "components-0")
     small = members.where((F.col("n") > 2) & (F.col("n") <= small_bucket)).select("key", "node")  # those of two are settled
     part = F.coalesce("component", "node")
@@ -134,7 +136,10 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, size: int =
                  .groupBy("print", "centre").agg(F.max("crowded").alias("crowded")))
         # A pair is compared again only if its keys are wanted for the first time.
         known = seen.groupBy("print", "centre").agg(F.max("crowded").alias("keyed"))
-        pairs = ws.stage(pairs.join(known, ["print", "centre"], "left").where("keyed is null or (crowded and not keyed)")
+        pairs = pairs.join(known, ["print", "centre"], "left").where("keyed is null or (crowded and not keyed)")
+        # Sets of too unlike sizes cannot be alike.
+        pairs = ws.stage(pairs.join(sizes.toDF("print", "a"), "print").join(sizes.toDF("centre", "b"), "centre")
+                         .where(F.col("crowded") | (F.least("a", "b") >= similarity * F.greatest("a", "b")))
                          .select("print", "centre", "crowded"), f"pairs-{turn}")
         if pairs.isEmpty():
             break
