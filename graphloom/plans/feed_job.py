@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.operators.lookup import expand_repeats
+from graphloom.operators.lookup import expand_stored_repeats
 from graphloom.plans.bill_graph import EDGE_COLUMNS, counted_edges_of
 from graphloom.plans.job import BillGraphJob
 from graphloom.sinks.published import PublishedTables
@@ -72,4 +72,4 @@ def load_feed(lines: DataFrame, earlier: DataFrame, output: str, store: str) ->
 
 def stored_edges(spark: SparkSession, store: str) -> DataFrame:
     """The edges of a loaded graph, one row for each, parallel ones repeated."""
-    return expand_repeats(PublishedTables(spark, store).read("edges")).select(*EDGE_COLUMNS)
+    return expand_stored_repeats(PublishedTables(spark, store).read("edges")).select(*EDGE_COLUMNS)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.functions.keys import concat_key
-from graphloom.operators.lookup import expand_repeats
+from graphloom.operators.lookup import expand_repeats, expand_stored_repeats
 from graphloom.operators.nodes import bill_matches
 from graphloom.plans.bill_graph import BillGraph, congress_facts, counted_edges_of
 from graphloom.sinks.files import stage, write_tsv
@@ -54,7 +54,8 @@ class BillGraphJob:
     @property
     def edges(self) -> DataFrame:
         """The edge table: created candidates expanded to one row per edge."""
-        return expand_repeats(counted_edges_of(self.candidates, self.graph.dedupe))
+        counted = counted_edges_of(self.candidates, self.graph.dedupe)
+        return counted.drop("n") if self.graph.dedupe else expand_stored_repeats(counted)
 
     # ---- audit tables ------------------------------------------------------------
     def _statuses(self, edge_kind: str) -> DataFrame:

@@ -41,7 +41,7 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     Later steps read the staged table, which cuts lineage and keeps every consumer on the
     same rows (a reliable alternative to caching that survives executor loss).
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
