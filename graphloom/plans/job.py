@@ -61,7 +61,7 @@ class BillGraphJob:
     def _statuses(self, edge_kind: str) -> DataFrame:
         """One 0/1 creation status per candidate edge of one kind."""
         c = self.candidates.where(F.col("edge_kind") == edge_kind)
-        return expand_repeats(c.select("node_created", "n"))
+        return expand_stored_repeats(c.select("node_created", "n"))
 
     def audit_tables(self) -> dict[str, DataFrame]:
         """The 13 audit tables of one run, keyed by their folder name under ``logs/``.
@@ -78,7 +78,7 @@ class BillGraphJob:
         bill_rel_id = d.join(g.subjects.withColumnRenamed("key_value", "subject"),
                              d["key_value"] == F.col("bill_id"))
         subject_c = self.candidates.where(F.col("edge_kind") == "subject_of")
-        bills_rel = expand_repeats(subject_c.select("src_name", "src", "src_label", "dst_name", "dst", "dst_label", "n"))
+        bills_rel = expand_stored_repeats(subject_c.select("src_name", "src", "src_label", "dst_name", "dst", "dst_label", "n"))
         sponsor_rows = (g.bills.select(
             "bill_id",
             F.col("sponsor.name").alias("name"), F.col("sponsor.state").alias("state"),
