@@ -4,7 +4,7 @@ Outputs under ``output_path``::
 
     stage/subjects, stage/dictionary, stage/candidates   staged Parquet shared by later steps
     vertices/, edges/                                    Parquet graph tables
-    logs/<13 audit tables>                               tab-separated text
+    logs/<13 audit tables>                               tab-separated text, gzipped
 
 Every output is written with overwrite semantics through Spark's commit protocol, so a
 rerun replaces a stopped run's partial output, and node ids (ordered by type and key) are
@@ -148,7 +148,7 @@ class BillGraphJob:
             paths["edges"] = f"{out}/edges"
         if "audit" in steps:
             for name, table in self.audit_tables().items():
-                second[name] = (lambda t=table, n=name: write_tsv(t, f"{out}/logs/{n}"))
+                second[name] = (lambda t=table, n=name: write_tsv(t, f"{out}/logs/{n}", compression="gzip"))
                 paths[name] = f"{out}/logs/{name}"
         _run_all(second, parallelism)
         return paths

@@ -25,14 +25,14 @@ def _flat_text_columns(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_tsv(df: DataFrame, path: str) -> None:
+def write_tsv(df: DataFrame, path: str, compression: str = "none") -> None:
     """Write headerless tab-separated text, replacing what is at ``path``.
 
     Values keep leading and trailing spaces; values holding a tab, newline or quote are
     quoted so they read back intact.  Null and the empty string are both written empty.
     """
     (_flat_text_columns(df).write.mode("overwrite").options(**TSV_CSV_OPTIONS)
-     .option("quoteAll", "false").csv(path))
+     .option("quoteAll", "false").option("compression", compression).csv(path))
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
