@@ -30,14 +30,17 @@ def bill_change_log(versions: DataFrame) -> DataFrame:
 
     Only versions with an instant count; those of one instant are taken together.  Each
     fact looks for itself in the neighbouring versions, so no two versions are held side
-    by side and a fact that never changes costs one row per version.
+    by side and a fact that never changes costs one row per version.  Versions are numbered
+    before their facts are taken out, so facts move once.
     """
     dated = versions.withColumn("at", iso_instant("updated_at")).where(F.col("at").isNotNull())
     order = Window.partitionBy("bill_id").orderBy("at")
     instants = dated.select("bill_id", "at").distinct().select(
         "bill_id", "at", F.row_number().over(order).alias("number"), F.lead("at").over(order).alias("next_at"))
-    facts = (dated.select("bill_id", "at", F.explode(_facts()).alias("fact")).select("bill_id", "at", "fact.*")
-             .where("value != ''").distinct().join(instants, ["bill_id", "at"]))
+    facts = (dated.select("bill_id", "at", _facts().alias("facts")).join(instants, ["bill_id", "at"])
+             .select("bill_id", "at", "number", "next_at", F.explode("facts").alias("fact"))
+             .select("bill_id", "at", "number", "next_at", "fact.*").where("value != ''")
+             .repartition("bill_id", "kind", "value").distinct())
     same = Window.partitionBy("bill_id", "kind", "value").orderBy("number")
     facts = facts.withColumn("before", F.lag("number").over(same)).withColumn("after", F.lead("number").over(same))
     added = (F.col("number") > 1) & ~F.col("before").eqNullSafe(F.col("number") - 1)
