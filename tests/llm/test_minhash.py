@@ -6,7 +6,9 @@ import re
 
 import numpy as np
 
-from graphloom.llm.minhash import near_duplicates
+from graphloom.llm.alike import connect_alike
+from graphloom.llm.minhash import near_duplicates, shingles
+from graphloom.llm.storage import Workspace
 
 SCHEMA = "doc_id bigint, text string, component_id string, node int"
 
@@ -57,6 +59,25 @@ def test_pairs_in_a_large_family(spark):
     assert {tuple(r) for r in near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()} == expected(rows)
 
 
+def test_no_pair_of_a_large_group_is_lost(spark):
+    rng = np.random.default_rng(4)
+    texts = []
+    # All texts share a key.  Each is just alike enough to one other, and nearly as much alike to all the rest.
+    for pair in range(75):
+        shared = set(rng.choice(80, 3, replace=False) * 11)
+        for copy in range(2):
+            own = set(rng.choice(80, 7, replace=False) * 11)
+            texts.append(" ".join(f"c{pair}y{copy}z{i}" if i in own else f"p{pair}x{i}" if i in shared else f"w{i}"
+                                  for i in range(900)))
+    want = expected(list(enumerate(texts)))
+    assert 50 < sum(not kept for *_, kept in want) < 120
+    table = spark.createDataFrame(list(enumerate(texts)), "node bigint, text string")
+    parts = connect_alike(Workspace(spark, "one-group"), table.selectExpr("7L AS key", "node"), lambda nodes: table.join(nodes, "node"),
+                          lambda some: [shingles(text, 5) for text in some], 0.85)
+    found = {r.node: r.component for r in parts.collect()}
+    assert {node: found.get(node, node) for node in range(len(texts))} == {node: component for node, _, component, _ in want}
+
+
 def test_odd_rows(spark):
     rows = [(None, "a b", "", 0), (None, "a b", "", 0), (4, "a b", "", 0), (4, "a b", "", 0), (3, None, "", 0)]
     got = sorted(map(tuple, near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()), key=str)
