@@ -63,3 +63,9 @@ def test_odd_rows(spark):
     got = remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((r.doc_id or 9, r.text) for r in got) == [(3, "one line here"), (3, "one line here"), (9, "")]
     assert remove_repeated_lines(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_repeated_rows_lose_the_same_lines(spark):
+    rows = [(1, "one line here\none line here\nanother one", "", 0)] * 2
+    got = remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [(r.text, r.n_removed_lines) for r in got] == [("one line here\nanother one", 1)] * 2
