@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.functions.versions import BILL_PROPERTY_NAMES
+from graphloom.functions.versions import BILL_PROPERTY_NAMES, BILL_PROPERTY_SOURCES
 from graphloom.jobs.common import bill_records
 from graphloom.plans import feed_job, identities, sync
 from graphloom.plans.change_log import bill_change_log as changes_of_versions
@@ -47,9 +47,10 @@ def bill_graph_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
 def bill_graph_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """What deliveries, changes and withdrawals do to a loaded graph; applied to it, then returned."""
     run = new_run_dir(spark, "bill_graph_sync")
-    old, updates = bill_records(spark, data_dir), read_table(spark, data_dir, "bill_updates")
-    delivered = _delivered(spark, data_dir, run)
-    current = stage(sync.current_records(old, delivered, updates, read_table(spark, data_dir, "bill_withdrawals")), f"{run}/current")
+    old, updates = bill_records(spark, data_dir).select(*sync.RECORD), read_table(spark, data_dir, "bill_updates")
+    delivered = _delivered(spark, data_dir, run).select(*sync.RECORD)
+    current = sync.current_records(old, delivered, updates, read_table(spark, data_dir, "bill_withdrawals"))
+    current = stage(current.select("bill_id", *BILL_PROPERTY_SOURCES), f"{run}/current")
     changes = stage(sync.graph_changes(old, current, delivered, updates, run), f"{run}/changes")
     store = PublishedTables(spark, f"{run}/store")
     sync.load_graph(store, old)

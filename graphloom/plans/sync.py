@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from graphloom.functions.instants import iso_instant
 from graphloom.functions.keys import concat_key, is_created_key
-from graphloom.functions.versions import BILL_PROPERTY_NAMES, renamed_properties
+from graphloom.functions.versions import BILL_PROPERTY_NAMES, BILL_PROPERTY_SOURCES, renamed_properties
 from graphloom.operators.flatten import flatten_records, flatten_values
+from graphloom.operators.lookup import DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, ROW_BYTES
 from graphloom.operators.nodes import node_keys
 from graphloom.plans.feed import bill_updates_merge, latest_versions
 from graphloom.sinks.files import stage
@@ -24,6 +25,8 @@ from graphloom.sinks.published import PublishedTables
 
 ELEMENT = ["kind", "name", "label", "dst_name", "dst_label", "relationship"]
 EDGE = ELEMENT[1:]
+# The columns of a bill record that the graph is made of.
+RECORD = ["bill_id", "congress", "sponsor", "subjects", "cosponsors", *BILL_PROPERTY_SOURCES]
 
 
 def current_records(old: DataFrame, delivered: DataFrame, updates: DataFrame, withdrawals: DataFrame) -> DataFrame:
@@ -57,7 +60,8 @@ def _people(records: DataFrame) -> DataFrame:
 
 def _memberships(people: DataFrame, records: DataFrame) -> DataFrame:
     congresses = records.select("bill_id", "congress").distinct()
-    return _edges(people.join(congresses, "bill_id"), "person", F.col("role"), "congress", "congress", "member_of")
+    members = people.join(congresses, "bill_id").select("person", "role", "congress").distinct()
+    return _edges(members, "person", F.col("role"), "congress", "congress", "member_of")
 
 
 def _vertices(records: DataFrame) -> DataFrame:
@@ -68,15 +72,18 @@ def _vertices(records: DataFrame) -> DataFrame:
 
 
 def graph_elements(records: DataFrame) -> DataFrame:
-    """Every vertex and edge of the typed graph over ``records``, each once."""
+    """Every vertex and edge of the typed graph over ``records``, each once.
+
+    Repeats are removed from the short facts behind the elements, so no whole element is shuffled.
+    """
     people = _people(records)
     role = F.col("role")
     return reduce(DataFrame.unionByName, [
         _vertices(records),
-        _edges(flatten_values(records), "bill_id", F.lit("bill"), "key_value", "subject", "subject_of"),
+        _edges(flatten_values(records).select("bill_id", "key_value").distinct(), "bill_id", F.lit("bill"), "key_value", "subject", "subject_of"),
         _edges(people.where(role == "sponsor"), "person", role, "bill_id", "bill", "sponsor_of"),
         _edges(people.where(role != "sponsor"), "person", role, "bill_id", "bill", "cosponsor_of"),
-        _memberships(people, records)]).distinct()
+        _memberships(people, records)])
 
 
 def _elsewhere(records: DataFrame, elements: DataFrame) -> DataFrame:
@@ -92,18 +99,21 @@ def _elsewhere(records: DataFrame, elements: DataFrame) -> DataFrame:
 def graph_changes(old: DataFrame, current: DataFrame, delivered: DataFrame, updates: DataFrame, stage_dir: str) -> DataFrame:
     """What must be added, removed or updated to turn the graph of ``old`` into that of ``current``.
 
-    ``current`` comes from :func:`current_records`.  A bill that was neither delivered again
+    ``current`` comes from :func:`current_records`; only its ids and properties are read.  A bill that was neither delivered again
     nor withdrawn has the same records in both.  Properties are those of the latest record
     or message; those of the old graph come from its records alone.
     """
     gone = old.select("bill_id").distinct().join(current.select("bill_id").distinct(), "bill_id", "left_anti")
     touched = stage(delivered.select("bill_id").unionByName(gone).distinct(), f"{stage_dir}/touched")
-    before = graph_elements(old.join(touched, "bill_id", "left_semi")).withColumn("was", F.lit(1)).withColumn("is", F.lit(0))
-    after = graph_elements(current.join(touched, "bill_id", "left_semi")).withColumn("was", F.lit(0)).withColumn("is", F.lit(1))
+    marked = stage(old.join(touched.withColumn("touched", F.lit(True)), "bill_id", "left"), f"{stage_dir}/marked")
+    # Of the touched bills only delivered ones can still stand, and these have no other records.
+    standing = stage(delivered.join(current.select("bill_id").distinct(), "bill_id", "left_semi"), f"{stage_dir}/standing")
+    before = graph_elements(marked.where("touched")).withColumn("was", F.lit(1)).withColumn("is", F.lit(0))
+    after = graph_elements(standing).withColumn("was", F.lit(0)).withColumn("is", F.lit(1))
     differ = (before.unionByName(after).groupBy(*ELEMENT).agg(F.max("was").alias("was"), F.max("is").alias("is"))
               .where("was != is"))
     differ = stage(differ, f"{stage_dir}/differ")
-    shared = stage(_elsewhere(old.join(touched, "bill_id", "left_anti"), differ), f"{stage_dir}/shared")
+    shared = stage(_elsewhere(marked.where("touched is null"), differ), f"{stage_dir}/shared")
     same = reduce(lambda a, b: a & b, [F.col(f"d.{c}").eqNullSafe(F.col(f"s.{c}")) for c in ELEMENT])
     changes = differ.alias("d").join(shared.alias("s"), same, "left_anti").select(
         *ELEMENT, F.when(F.col("is") == 1, "add").otherwise("remove").alias("change"))
@@ -136,7 +146,8 @@ def apply_changes(store: PublishedTables, changes: DataFrame) -> None:
     """Publish the stored graph with ``changes`` applied; applying them again changes nothing.
 
     Every vertex and edge named by a change is taken out, then the added and updated ones
-    are put in.  Edges of a removed vertex go with it.
+    are put in.  Edges of a removed vertex go with it.  The removed vertices are sent to every
+    executor unless they are very many, so the edges are not shuffled for each end.
     """
     vertices, edges = store.read("vertices"), store.read("edges")
     of_vertices, of_edges = changes.where("kind = 'vertex'"), changes.where("kind = 'edge'")
@@ -144,6 +155,9 @@ def apply_changes(store: PublishedTables, changes: DataFrame) -> None:
                     .unionByName(of_vertices.where("change != 'remove'").select(*vertices.columns)))
     new_edges = edges.join(of_edges, EDGE, "left_anti").unionByName(of_edges.where("change = 'add'").select(*EDGE))
     removed = of_vertices.where("change = 'remove'").select("name", "label")
+    rows, size = removed.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("name") + ROW_BYTES), F.lit(0))).first()
+    if rows <= DEFAULT_BROADCAST_ROWS and size <= DEFAULT_BROADCAST_BYTES:
+        removed = F.broadcast(removed)
     new_edges = new_edges.join(removed, ["name", "label"], "left_anti").join(
         removed.select(F.col("name").alias("dst_name"), F.col("label").alias("dst_label")), ["dst_name", "dst_label"], "left_anti")
     store.publish({"vertices": new_vertices, "edges": new_edges.select(*EDGE)})

@@ -52,7 +52,7 @@ class PublishedTables:
         """Write all tables as Parquet, in the order given, then switch to them."""
         result = self.new_result()
         for name, table in tables.items():
-            table.write.parquet(f"{result}/{name}")
+            table.write.option("compression", "zstd").parquet(f"{result}/{name}")
         self.switch_to(result)
 
     def read(self, name: str) -> DataFrame:

@@ -87,3 +87,11 @@ def test_sync_turns_the_old_graph_into_the_new_one(spark, tmp_path):
             sync.apply_changes(store, changes)
             assert rows_of(store.read("vertices").select("name", "label", "title", "status")) == wanted_vertices
             assert rows_of(store.read("edges").select(*sync.EDGE)) == rows_of(rebuilt.read("edges").select(*sync.EDGE))
+
+
+def test_elements_are_distinct_and_never_shuffled_whole(spark):
+    records = spark.createDataFrame(random_records(random.Random(2), [f"b{i}" for i in range(20)]), BILL_SCHEMA)
+    elements = sync.graph_elements(records.unionByName(records))
+    assert rows_of(elements) == rows_of(sync.graph_elements(records).distinct())
+    shuffles = re.findall(r"hashpartitioning\(([^)]*)\)", elements._jdf.queryExecution().executedPlan().toString())
+    assert shuffles and not any("dst_name" in keys for keys in shuffles)
