@@ -54,7 +54,7 @@ def export_graph(vertices: DataFrame, edges: DataFrame, path: str, fmt: str = "p
     out = {"vertices": f"{path}/vertices", "edges": f"{path}/edges"}
     for name, df, part in (("vertices", vertices, "label"), ("edges", edges, "relationship")):
         if fmt == "parquet":
-            df.write.mode("overwrite").partitionBy(part).parquet(out[name])
+            df.write.mode("overwrite").option("compression", "zstd").partitionBy(part).parquet(out[name])
         elif fmt == "csv":
             (_flat_text_columns(df).write.mode("overwrite").partitionBy(part)
              .option("header", "true").options(**TSV_CSV_OPTIONS).option("sep", ",")
