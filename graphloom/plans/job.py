@@ -139,12 +139,12 @@ class BillGraphJob:
             first["candidates"] = lambda: self.candidates
             paths["candidates"] = f"{out}/stage/candidates"
         if "vertices" in steps:
-            first["vertices"] = lambda: self.graph.vertices.write.mode("overwrite").parquet(f"{out}/vertices")
+            first["vertices"] = lambda: self.graph.vertices.write.mode("overwrite").option("compression", "zstd").parquet(f"{out}/vertices")
             paths["vertices"] = f"{out}/vertices"
         _run_all(first, parallelism)
         second: dict[str, Callable[[], None]] = {}
         if "edges" in steps:
-            second["edges"] = lambda: self.edges.write.mode("overwrite").parquet(f"{out}/edges")
+            second["edges"] = lambda: self.edges.write.mode("overwrite").option("compression", "zstd").parquet(f"{out}/edges")
             paths["edges"] = f"{out}/edges"
         if "audit" in steps:
             for name, table in self.audit_tables().items():
